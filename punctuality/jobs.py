@@ -415,6 +415,23 @@ def _installed_store(spark: SparkSession, t: Tables, label: str) -> incremental.
     return store
 
 
+def refresh_installation(
+    spark: SparkSession, t: Tables, flights: DataFrame, label: str = "refresh"
+) -> DataFrame:
+    """Install the folder's journal and legacy history in a fresh store,
+    refresh it with the given flights and return the appended journal line
+    with the number of stored state rows the run changed."""
+    store = _installed_store(spark, t, label)
+    before = store.committed_state()
+    result = incremental.refresh(store, flights, t.airports, t.airlines)
+    changed = incremental.state_rows_changed(before, store.committed_state())
+    return (
+        incremental.typed_line(result.line)
+        .drop("processed")
+        .withColumn("stored_rows_changed", F.lit(changed).cast("bigint"))
+    )
+
+
 def incremental_refresh(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     t = _t(spark, folder)
     store = _installed_store(spark, t, "refresh")
@@ -456,3 +473,30 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     out = new_work_folder(spark, "export")
     return export_reports(spark, t.flight_records, t.airports, t.airlines, out)
+
+
+# ---------------------------------------------------------------- approximate and learned
+
+
+def approx_top_airports(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.approximate import approx_top_airports as run
+
+    return run(_t(spark, folder).flight_records)
+
+
+def approx_destinations_per_airport(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.approximate import approx_destinations_per_airport as run
+
+    return run(_t(spark, folder).flight_records)
+
+
+def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.approximate import approx_arrival_delay_quantiles as run
+
+    return run(_t(spark, folder).flight_records)
+
+
+def late_arrival_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.classifier import late_arrival_classifier as run
+
+    return run(_t(spark, folder).flight_records)

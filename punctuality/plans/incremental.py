@@ -206,8 +206,6 @@ def merge_state(stored: DataFrame, new: DataFrame, table: str) -> DataFrame:
     keys = STATE_KEYS[table]
     columns = [c.split()[0] for c in STATE_DDL[table].split(", ")]
     values = [c for c in columns if c not in keys]
-    if table == "cause_totals":
-        return merge_counts([stored.select(*columns), new.select(*columns)], keys, values)
     return merge_counts([stored.select(*columns), new.select(*columns)], keys, values)
 
 
@@ -352,6 +350,16 @@ class HistoryStore:
         ).write.mode("overwrite").parquet(self.snapshot_path(table, run_id))
 
 
+def _run_together(actions) -> None:
+    """Run independent Spark writes from parallel threads, so their small
+    jobs share the cluster instead of queueing one after another."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
 def _state_files(table: str) -> int:
     """State tables are bounded by their key counts; pair tables get a few
     files so that readers can split them, the others one."""
@@ -433,8 +441,12 @@ class Refresh:
         if not self.has_new_rows:
             return
         merged = self.merged_state()
-        for table in tables or STATE_TABLES:
-            self.store.write_snapshot(table, merged[table], self.run_id)
+        _run_together(
+            [
+                lambda t=table: self.store.write_snapshot(t, merged[t], self.run_id)
+                for table in tables or STATE_TABLES
+            ]
+        )
 
     @property
     def committed_run(self) -> int | None:
@@ -444,12 +456,17 @@ class Refresh:
     def write_reports(self) -> dict[str, DataFrame]:
         state = self.store.state(self.committed_run)
         built = reports_from_state(state, self.airports, self.airlines, self.n, self.ascending)
-        out = {}
-        for name, df in built.items():
-            path = self.store.report_path(name, self.run_id)
-            df.coalesce(1).write.mode("overwrite").parquet(path)
-            out[name] = self.spark.read.parquet(path)
-        return out
+
+        def write(name: str) -> None:
+            built[name].coalesce(1).write.mode("overwrite").parquet(
+                self.store.report_path(name, self.run_id)
+            )
+
+        _run_together([lambda n=name: write(n) for name in built])
+        return {
+            name: self.spark.read.parquet(self.store.report_path(name, self.run_id))
+            for name in built
+        }
 
     def commit(self) -> DataFrame | None:
         line = journal_line(
@@ -468,12 +485,14 @@ def refresh(
     run_date: dt.date | None = None,
     n: int = 10,
     ascending: bool = False,
+    with_reports: bool = True,
 ) -> RefreshResult:
-    """Run a whole refresh: summarise, store history, write reports, then
-    commit the journal line."""
+    """Run a whole refresh: summarise, store history, write reports (unless
+    with_reports is False, as in a backfill), then commit the journal
+    line."""
     attempt = Refresh(store, flights, airports, airlines, run_date, n, ascending)
     attempt.write_state()
-    written = attempt.write_reports()
+    written = attempt.write_reports() if with_reports else {}
     line = attempt.commit()
     return RefreshResult(attempt.committed_run or 0, attempt.mark, attempt.new_rows, line, written)
 
@@ -501,7 +520,7 @@ def replay_months(
     steps = []
     for step, month in enumerate(months, start=1):
         offered = flights.where(period() <= month)
-        result = refresh(store, offered, airports, airlines)
+        result = refresh(store, offered, airports, airlines, with_reports=False)
         line = result.line.first()
         total = state_total(store.snapshot("airport_counts", result.run_id), "flights")
         steps.append(
@@ -547,3 +566,13 @@ def consistency_check(store: HistoryStore, result: RefreshResult) -> DataFrame:
             F.col("total_after") - F.col("total_before") == F.lit(2 * result.new_rows),
         ),
     )
+
+
+def state_rows_changed(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> int:
+    """Rows that differ between two states, counted in both directions over
+    all six tables (duplicates respected)."""
+    changed = 0
+    for table in STATE_TABLES:
+        changed += before[table].exceptAll(after[table]).count()
+        changed += after[table].exceptAll(before[table]).count()
+    return changed
