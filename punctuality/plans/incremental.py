@@ -402,6 +402,8 @@ class Refresh:
         run_date: dt.date | None = None,
         n: int = 10,
         ascending: bool = False,
+        after_mark_only: bool = True,
+        run_id: int | None = None,
     ):
         self.store = store
         self.spark = store.spark
@@ -412,10 +414,19 @@ class Refresh:
         self.ascending = ascending
         self.mark = latest_mark(store.journal())
         self.previous_run = self.mark.run_id
-        self.run_id = (self.previous_run if self.previous_run is not None else 0) + 1
+        self.run_id = (
+            run_id
+            if run_id is not None
+            else (self.previous_run if self.previous_run is not None else 0) + 1
+        )
+        # A streaming caller hands over exactly the new rows (its source
+        # tracks progress), so the month mark is not applied to them.
+        new_rows = (
+            new_flown_rows(flights, self.mark.last_period) if after_mark_only else flights.where(flown())
+        )
         # The summary is written to the store: later steps read a small
         # table instead of recomputing the scan of the flights.
-        summary = flight_summary(new_flown_rows(flights, self.mark.last_period))
+        summary = flight_summary(new_rows)
         path = store.summary_path(self.run_id)
         summary.coalesce(8).write.mode("overwrite").parquet(path)
         self.summary = self.spark.read.parquet(path)
