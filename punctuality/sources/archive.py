@@ -64,26 +64,41 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     first_line_bom = (F.col("line_no") == 1) & without_cr.startswith(BYTE_ORDER_MARK)
     text = F.when(first_line_bom, F.expr("substring(__no_cr, 2)")).otherwise(F.col("__no_cr"))
 
-    staged = (
+    prepared = (
         lines.withColumn("crlf", crlf)
         .withColumn("bom", F.coalesce(line.startswith(BYTE_ORDER_MARK), F.lit(False)))
         .withColumn("__no_cr", without_cr)
         .withColumn("text", text)
-        .withColumn("__fields", F.from_csv(F.col("text"), RAW_FIELDS_DDL))
-        .withColumn(
-            "__field_count",
-            F.size(F.split(F.regexp_replace(F.col("text"), QUOTED_FIELD, ""), ",", -1)),
-        )
+    )
+    # The split happens inside a generator (inline of a one-element array):
+    # filters on the parsed fields cannot be pushed below it, so Catalyst
+    # never copies the CSV parse into each predicate that uses a field and
+    # every line is parsed exactly once.
+    parsed = F.struct(
+        F.from_csv(F.col("text"), RAW_FIELDS_DDL).alias("__fields"),
+        F.size(F.split(F.regexp_replace(F.col("text"), QUOTED_FIELD, ""), ",", -1)).alias(
+            "__field_count"
+        ),
+    )
+    staged = prepared.select("*", F.inline(F.array(parsed)))
+    # The CSV parser skips a byte-order mark at the start of its input; one
+    # left on a later line belongs to the first field, so put it back.
+    staged = staged.withColumn(
+        "__first",
+        F.when(
+            F.col("text").startswith(BYTE_ORDER_MARK),
+            F.concat(F.lit(BYTE_ORDER_MARK), F.coalesce(_field(0), F.lit(""))),
+        ).otherwise(_field(0)),
     )
 
     year, month, cancelled = (
-        _field(ARCHIVE_POSITIONS["year"]),
+        F.col("__first"),
         _field(ARCHIVE_POSITIONS["month"]),
         _field(ARCHIVE_POSITIONS["cancelled"]),
     )
     kind = (
         F.when(F.col("text") == "", "blank")
-        .when(_field(0).eqNullSafe(HEADER_MARKER), "header")
+        .when(F.col("__first").eqNullSafe(HEADER_MARKER), "header")
         .when(
             (F.col("__field_count") >= ARCHIVE_MIN_FIELDS)
             & is_integer_text(year)
@@ -103,7 +118,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     accepted = F.col("kind") == "accepted"
     typed = []
     for name, kind_name in FLIGHT_FIELDS:
-        raw = _field(ARCHIVE_POSITIONS[name])
+        position = ARCHIVE_POSITIONS[name]
+        raw = F.col("__first") if position == 0 else _field(position)
         value = raw if kind_name == "string" else parse_integer(raw, kind_name)
         typed.append(F.when(accepted, value).alias(name))
 
