@@ -372,8 +372,10 @@ def import_legacy_history(
     """Convert an older installation's journal and history into snapshot 0
     of this store. The journal lines are copied with run_id 0 last, so the
     import commits only once all six tables are written."""
-    for table, df in compact_legacy_history(legacy).items():
-        store.write_snapshot(table, df, 0)
+    compacted = compact_legacy_history(legacy)
+    _run_together(
+        [lambda t=table: store.write_snapshot(t, compacted[t], 0) for table in compacted]
+    )
     append_journal(journal.select(*journal.columns[:6], F.lit(0).alias("run_id")), store.journal_path)
 
 
