@@ -46,7 +46,7 @@ from punctuality.functions.predicates import (
     period,
     period_after,
 )
-from punctuality.operators.aggregates import cause_sums, cause_totals, causes_long, merge_counts
+from punctuality.operators.aggregates import cause_totals, causes_long, merge_counts
 from punctuality.plans import reports
 from punctuality.schema import CAUSES, STATE_DDL, STATE_KEYS
 from punctuality.sources.journal import Mark, append_journal, latest_mark, read_journal

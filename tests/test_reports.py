@@ -6,9 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from punctuality.functions.predicates import period
 from punctuality.plans import approximate, reports
-from punctuality.schema import FLIGHT_DDL, FLIGHT_COLUMN_NAMES
+from punctuality.schema import FLIGHT_DDL
 
 # Flights made up for the test: boundaries, ties, missing values, unknown
 # codes (ZZZ, XQ), a cancelled flight and a share of exactly 3.125%.
@@ -163,3 +162,29 @@ def test_refresh_scan_prunes_by_month(spark, sf0001):
 
     plan = _plan(new_flown_rows(Tables(spark, sf0001).flight_records, 201506))
     assert "PushedFilters: [" in plan and "GreaterThan(year,2015)" in plan
+
+
+def test_approximate_distinct_and_quantiles(spark, sf0001):
+    from punctuality.sources.tables import Tables
+
+    flights = Tables(spark, sf0001).flight_records
+    flown = flights.where(~F.col("cancelled").eqNullSafe(1))
+    exact = {
+        r["origin"]: r["n"]
+        for r in flown.groupBy("origin").agg(F.count_distinct("dest").alias("n")).collect()
+    }
+    for r in approximate.approx_destinations_per_airport(flights).collect():
+        truth = exact[r["origin"]]
+        assert abs(r["destinations"] - truth) <= max(0.05 * truth, 1 if truth < 20 else 0)
+
+    values = {}
+    for r in flown.where(F.col("arrival_delay").isNotNull()).select("airline", "arrival_delay").collect():
+        values.setdefault(r["airline"], []).append(r["arrival_delay"])
+    for r in approximate.approx_arrival_delay_quantiles(flights).collect():
+        delays = values[r["airline"]]
+        n = len(delays)
+        assert r["flights"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            assert v in delays
+            assert sum(d < v for d in delays) <= (q + 0.01) * n
+            assert sum(d <= v for d in delays) >= (q - 0.01) * n
