@@ -59,3 +59,11 @@ def read_ingested_flights(spark, path: str) -> DataFrame:
     """Flights stored by ingest, with columns in their declared order."""
     names = [name for name, _ in INGESTED_FLIGHT_COLUMNS]
     return spark.read.schema(ddl(INGESTED_FLIGHT_COLUMNS)).parquet(path).select(*names)
+
+
+def ingest_zip_archives(spark, archives: str, out: str) -> IngestResult:
+    """Ingest every *.zip archive under the archives folder: read their
+    entries as lines (one task per archive) and store them as ingest_lines
+    does."""
+    return ingest_lines(archive.read_zip_archives(spark, archives), out)
+
