@@ -45,6 +45,7 @@ from punctuality.functions.predicates import (
     on_time_duration,
     period,
     period_after,
+    period_at_or_before,
 )
 from punctuality.operators.aggregates import cause_totals, causes_long, merge_counts
 from punctuality.plans import reports
@@ -532,7 +533,7 @@ def replay_months(
     ]
     steps = []
     for step, month in enumerate(months, start=1):
-        offered = flights.where(period() <= month)
+        offered = flights.where(period_at_or_before(month))
         result = refresh(store, offered, airports, airlines, with_reports=False)
         line = result.line.first()
         total = state_total(store.snapshot("airport_counts", result.run_id), "flights")

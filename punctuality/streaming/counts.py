@@ -85,7 +85,15 @@ def _previous_state(spark: SparkSession, state_path: str, batch_id: int):
     """The arrival state left by the latest batch before batch_id."""
     try:
         states = spark.read.schema(ARRIVAL_STATE_DDL).parquet(state_path)
-        row = states.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
+        # Batches with data follow each other, so the previous batch's
+        # folder is read first; earlier ones only if it left no state.
+        row = states.where(F.col("batch_id") == batch_id - 1).first()
+        if row is None:
+            row = (
+                states.where(F.col("batch_id") < batch_id)
+                .orderBy(F.col("batch_id").desc())
+                .first()
+            )
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
             raise
