@@ -1,9 +1,12 @@
 """Report export: every report written whole, with display headers and a
 title column, as CSV files users open.
 
-Each report goes to <out>/<report>/ through Spark's output committer, so an
-export either replaces the earlier output of that report completely or
-leaves it as it was. Nothing is cut at a display limit.
+An export run writes every report into a new version folder,
+<out>/version=<v>/<report>/, and only then appends one line per report to
+the manifest <out>/manifest/ (CSV: version, report, rows). Readers take the
+newest version the manifest lists (read_export), so an export that fails
+part way leaves the previous version in place and a finished one replaces
+all seven reports at once. Nothing is cut at a display limit.
 """
 
 from __future__ import annotations
@@ -63,6 +66,31 @@ def write_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
+MANIFEST_DDL = "version bigint, report string, rows bigint"
+
+
+def _manifest(spark: SparkSession, out: str) -> DataFrame:
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.schema(MANIFEST_DDL).option("header", True).csv(f"{out}/manifest")
+        df.schema
+        return df
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+            raise
+        return spark.createDataFrame([], MANIFEST_DDL)
+
+
+def read_export(spark: SparkSession, out: str, report: str) -> DataFrame:
+    """The newest committed export of one report, with its display headers."""
+    latest = _manifest(spark, out).where(F.col("report") == report).agg(F.max("version")).first()[0]
+    if latest is None:
+        raise FileNotFoundError(f"no committed export of {report} under {out}")
+    path = f"{out.rstrip('/')}/version={latest}/{report}"
+    return spark.read.option("header", True).option("multiLine", True).csv(path)
+
+
 def export_reports(
     spark: SparkSession,
     flights: DataFrame,
@@ -72,12 +100,15 @@ def export_reports(
     n: int = 10,
     ascending: bool = False,
 ) -> DataFrame:
-    """Write all seven reports under out; returns (report, rows) counted
-    from the written files."""
+    """Write all seven reports as a new version under out and commit it;
+    returns (report, rows) as committed, counted from the written files."""
+    out = out.rstrip("/")
+    previous = _manifest(spark, out).agg(F.max("version")).first()[0]
+    version = (previous or 0) + 1
     built = all_reports(flights, airports, airlines, n, ascending)
     counts = []
     for name, df in built.items():
-        path = f"{out.rstrip('/')}/{name}"
+        path = f"{out}/version={version}/{name}"
         write_report(presentable(name, df, n, ascending), path)
         written = spark.read.option("header", True).option("multiLine", True).csv(path)
         counts.append(written.select(F.lit(name).alias("report")).groupBy("report").count())
@@ -85,6 +116,11 @@ def export_reports(
     for part in counts[1:]:
         result = result.unionByName(part)
     order = spark.createDataFrame([(r,) for r in built], "report string")
-    return order.join(result, "report", "left").select(
-        "report", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("rows")
+    committed = order.join(result, "report", "left").select(
+        F.lit(version).cast("bigint").alias("version"),
+        "report",
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("rows"),
     )
+    # The manifest line is the commit: written last, as one part file.
+    committed.coalesce(1).write.mode("append").option("header", True).csv(f"{out}/manifest")
+    return _manifest(spark, out).where(F.col("version") == version).select("report", "rows")

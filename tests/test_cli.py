@@ -35,3 +35,17 @@ def test_ingest_then_refresh(spark, sf0001, tmp_path):
     journal = spark.read.option("header", True).csv(f"{store}/journal")
     assert journal.count() == 2
     assert journal.select("last_year", "last_month").distinct().count() == 1
+
+
+def test_export_versions_commit_together(spark, sf0001, tmp_path):
+    from punctuality.plans.export import export_reports, read_export
+    from punctuality.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    out = str(Path(tmp_path) / "export")
+    first = dict(tuple(r) for r in export_reports(spark, t.flight_records, t.airports, t.airlines, out).collect())
+    assert first["top_airports"] == 10 and len(first) == 7
+    # A second export with other settings replaces what readers see.
+    export_reports(spark, t.flight_records, t.airports, t.airlines, out, n=3)
+    assert read_export(spark, out, "top_airports").count() == 3
+    assert (Path(out) / "version=1" / "top_airports").exists()
