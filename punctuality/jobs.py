@@ -500,3 +500,20 @@ def late_arrival_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from punctuality.plans.classifier import late_arrival_classifier as run
 
     return run(_t(spark, folder).flight_records)
+
+
+# ---------------------------------------------------------------- rates
+
+
+def airport_on_time_departure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.rates import airport_on_time_departure_rates as run
+
+    t = _t(spark, folder)
+    return run(t.flight_records, t.airports)
+
+
+def carrier_delay_causes(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.rates import carrier_delay_causes as run
+
+    t = _t(spark, folder)
+    return run(t.flight_records, t.airlines)
