@@ -13,16 +13,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the engine is tuned for; the caller's session may override them.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session; a local session without one
     gets a fresh private folder, any other session must name one."""
