@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session; a local session without one
     gets a fresh private folder, any other session must name one."""
