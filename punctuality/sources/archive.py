@@ -120,7 +120,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     for name, kind_name in FLIGHT_FIELDS:
         position = ARCHIVE_POSITIONS[name]
         raw = F.col("__first") if position == 0 else _field(position)
-        value = raw if kind_name == "string" else parse_integer(raw, kind_name)
+        if kind_name == "string":
+            # The CSV parser reads an empty field as NULL; a code keeps its
+            # exact text, so a field present on the line stays ''.
+            value = F.when(
+                raw.isNull() & (F.col("__field_count") > position), F.lit("")
+            ).otherwise(raw)
+        else:
+            value = parse_integer(raw, kind_name)
         typed.append(F.when(accepted, value).alias(name))
 
     return (

@@ -67,6 +67,7 @@ MADE_UP_LINES = [
     "YEAR,MONTH,DAY",
     "﻿2015,1,2,5,AA,12,N12,AAA,BBB,,,3,,,100,90,,,,,,,4,,0",
     "2015,1,2,5,AA,12,N12,AAA,BBB,,,3,,,100,90,,,,,,,20,,0,,-5,,10,,",
+    "2015,1,2,5,,12,N12,,BBB,,,3,,,100,90,,,,,,,20,,0",
 ]
 
 
@@ -87,7 +88,7 @@ def _check_classification(spark, lines_pd: pd.DataFrame):
     accepted = want[want.kind == "accepted"]
     got_acc = got[got.kind == "accepted"]
     for pos, name in ((7, "origin"), (8, "dest"), (4, "airline")):
-        assert list(got_acc[name]) == [f[pos] or None for f in accepted.fields]
+        assert list(got_acc[name]) == [f[pos] for f in accepted.fields]
     for pos, name in ((11, "departure_delay"), (22, "arrival_delay"), (15, "elapsed_time"),
                       (26, "air_system_delay"), (29, "late_aircraft_delay")):
         got_values = [None if pd.isna(v) else int(v) for v in got_acc[name]]
