@@ -188,3 +188,18 @@ def test_approximate_distinct_and_quantiles(spark, sf0001):
             assert v in delays
             assert sum(d < v for d in delays) <= (q + 0.01) * n
             assert sum(d <= v for d in delays) >= (q - 0.01) * n
+
+
+def test_reports_do_not_depend_on_partitioning(spark, sf0001):
+    from punctuality.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    base = t.flight_records
+    shuffled = base.repartition(13, "archive")
+    for build in (
+        lambda f: reports.top_airports(f, t.airports),
+        lambda f: reports.top_airlines_per_airport(f, t.airports, t.airlines),
+        lambda f: reports.delay_cause_shares(f),
+        lambda f: reports.weekday_on_time_arrivals(f),
+    ):
+        assert _rows(build(base)) == _rows(build(shuffled))
