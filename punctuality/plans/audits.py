@@ -18,8 +18,7 @@ from punctuality.functions.predicates import (
     has_breakdown,
     period,
 )
-from punctuality.operators.aggregates import airport_ends
-from punctuality.operators.dimensions import attach_name, duplicate_codes, one_name_per_code, unlisted
+from punctuality.operators.dimensions import attach_name, duplicate_codes, one_name_per_code
 from punctuality.schema import CAUSES, FLIGHT_COLUMN_NAMES, FLIGHT_FIELD_NAMES
 
 
@@ -45,22 +44,33 @@ def named_flights(
 
 
 def unknown_codes(flights: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Per (role, code) absent from its dictionary: uses and month range."""
-    flown_rows = flights.where(flown()).withColumn("period", period())
-    airline_uses = unlisted(flown_rows, "airline", airlines).select(
-        F.lit("airline").alias("role"), F.col("airline").alias("code"), "period"
+    """Per (role, code) absent from its dictionary: uses and month range.
+
+    One pass over the flights: each flown row yields its carrier and both
+    airport ends as (role, code) uses, which are anti-joined at once with
+    the listed codes of both dictionaries (small, so broadcast)."""
+    uses = flights.where(flown()).select(
+        period().alias("period"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("airline").alias("role"), F.col("airline").alias("code")),
+                F.struct(F.lit("airport").alias("role"), F.col("origin").alias("code")),
+                F.struct(F.lit("airport").alias("role"), F.col("dest").alias("code")),
+            )
+        ).alias("__use"),
+    ).select("period", "__use.role", "__use.code")
+    listed = (
+        airports.select(F.lit("airport").alias("__role"), F.col("code").alias("__code"))
+        .unionByName(airlines.select(F.lit("airline").alias("__role"), F.col("code").alias("__code")))
+        .distinct()
     )
-    airport_uses = unlisted(airport_ends(flown_rows, "period"), "airport", airports).select(
-        F.lit("airport").alias("role"), F.col("airport").alias("code"), "period"
+    unknown = uses.join(
+        listed, (F.col("role") == F.col("__role")) & (F.col("code") == F.col("__code")), "left_anti"
     )
-    return (
-        airline_uses.unionByName(airport_uses)
-        .groupBy("role", "code")
-        .agg(
-            F.count("*").cast("bigint").alias("occurrences"),
-            F.min("period").cast("int").alias("first_period"),
-            F.max("period").cast("int").alias("last_period"),
-        )
+    return unknown.groupBy("role", "code").agg(
+        F.count("*").cast("bigint").alias("occurrences"),
+        F.min("period").cast("int").alias("first_period"),
+        F.max("period").cast("int").alias("last_period"),
     )
 
 
