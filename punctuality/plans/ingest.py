@@ -63,7 +63,7 @@ def read_ingested_flights(spark, path: str) -> DataFrame:
 
 def ingest_zip_archives(spark, archives: str, out: str) -> IngestResult:
     """Ingest every *.zip archive under the archives folder: read their
-    entries as lines (one task per archive) and store them as ingest_lines
+    entries as lines (entries spread over tasks) and store them as ingest_lines
     does."""
     return ingest_lines(archive.read_zip_archives(spark, archives), out)
 

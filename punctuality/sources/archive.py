@@ -23,7 +23,6 @@ NA, empty) become NULL without rejecting the line.
 
 from __future__ import annotations
 
-import io
 import os
 import zipfile
 from collections.abc import Iterator
@@ -173,9 +172,52 @@ def entry_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def _zip_lines(batches: Iterator) -> Iterator:
-    """mapInArrow body: expand (path, modificationTime, content) rows into
-    archive lines, streaming each entry in bounded batches."""
+# Listing of the entries of every archive, one row per entry.
+ZIP_ENTRY_DDL = "path string, archive string, entry string, loaded_at timestamp"
+
+
+def _open_file(path: str):
+    """A seekable file for a path Spark listed (file:, hdfs:, s3a:, gs: ...),
+    opened from the executor; only the bytes read are fetched."""
+    from pyarrow import fs
+
+    if path.startswith(("s3a://", "s3n://")):
+        path = "s3://" + path.split("://", 1)[1]
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _zip_entries(batches: Iterator) -> Iterator:
+    """mapInArrow body: list the file entries of each archive from its
+    central directory, without decompressing anything."""
+    import pyarrow as pa
+
+    for batch in batches:
+        paths, names, archives, times = [], [], [], []
+        for path, stamp in zip(
+            batch.column("path").to_pylist(), batch.column("modificationTime").to_pylist()
+        ):
+            with _open_file(path) as handle, zipfile.ZipFile(handle) as bundle:
+                for info in bundle.infolist():
+                    if not info.is_dir():
+                        paths.append(path)
+                        names.append(info.filename)
+                        archives.append(os.path.basename(path))
+                        times.append(stamp)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(paths, pa.string()),
+                pa.array(archives, pa.string()),
+                pa.array(names, pa.string()),
+                pa.array(times, pa.timestamp("us", tz="UTC")),
+            ],
+            names=["path", "archive", "entry", "loaded_at"],
+        )
+
+
+def _entry_lines(batches: Iterator) -> Iterator:
+    """mapInArrow body: stream the lines of each listed entry in batches of
+    at most ZIP_BATCH_LINES, so memory does not grow with the entry."""
     import pyarrow as pa
 
     schema = pa.schema(
@@ -202,42 +244,56 @@ def _zip_lines(batches: Iterator) -> Iterator:
         )
 
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        times = batch.column("modificationTime").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            archive = os.path.basename(path)
-            with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as bundle:
-                for info in bundle.infolist():
-                    if info.is_dir():
-                        continue
-                    numbers, texts = [], []
-                    with bundle.open(info) as stream:
-                        for number, raw in enumerate(stream, start=1):
-                            if raw.endswith(b"\n"):
-                                raw = raw[:-1]
-                            numbers.append(number)
-                            texts.append(raw.decode("utf-8", errors="replace"))
-                            if len(texts) >= ZIP_BATCH_LINES:
-                                yield flush(archive, info.filename, numbers, texts, times[i])
-                                numbers, texts = [], []
-                    if texts:
-                        yield flush(archive, info.filename, numbers, texts, times[i])
+        for row in batch.to_pylist():
+            archive, entry, loaded_at = row["archive"], row["entry"], row["loaded_at"]
+            with _open_file(row["path"]) as handle, zipfile.ZipFile(handle) as bundle:
+                numbers, texts = [], []
+                with bundle.open(entry) as stream:
+                    for number, raw in enumerate(stream, start=1):
+                        if raw.endswith(b"\n"):
+                            raw = raw[:-1]
+                        numbers.append(number)
+                        texts.append(raw.decode("utf-8", errors="replace"))
+                        if len(texts) >= ZIP_BATCH_LINES:
+                            yield flush(archive, entry, numbers, texts, loaded_at)
+                            numbers, texts = [], []
+                if texts:
+                    yield flush(archive, entry, numbers, texts, loaded_at)
+
+
+def zip_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, archive, entry, loaded_at) for every file entry of every *.zip
+    archive under folder. Only the archives' central directories are read;
+    the file listing itself never loads file contents."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "modificationTime")
+    )
+    return files.mapInArrow(_zip_entries, ZIP_ENTRY_DDL)
 
 
 def read_zip_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of every *.zip archive under folder, whatever the entries
     are called. loaded_at is the archive file's modification time.
 
-    Each archive is decompressed by one task; many archives are spread
-    over all tasks. A corrupt archive fails the read rather than being
-    skipped silently.
+    Work is spread per entry, not per archive: the entries are listed
+    first and range-partitioned so that each task streams its own entries
+    straight from storage. One large archive with many entries is read by
+    many tasks; a single compressed entry is one sequential stream and so
+    one task. Archives are never loaded whole into memory, so their size
+    is not limited by Spark's 2 GB binary column. A corrupt archive fails
+    the read rather than being skipped silently.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "modificationTime", "content")
-    )
-    return files.mapInArrow(_zip_lines, ARCHIVE_LINE_DDL)
+    entries = zip_entries(spark, folder)
+    # One action over the listing (one row per entry) sizes the read. The
+    # explicit count keeps adaptive execution from folding the tiny listing
+    # into a single partition, which would serialise all decompression.
+    # Up to four tasks per core keeps many small entries from becoming
+    # as many tiny tasks.
+    count = entries.count()
+    tasks = max(1, min(count, 4 * spark.sparkContext.defaultParallelism))
+    spread = entries.repartitionByRange(tasks, "path", "entry")
+    return spread.mapInArrow(_entry_lines, ARCHIVE_LINE_DDL)

@@ -10,6 +10,7 @@ import zipfile
 from pathlib import Path
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from punctuality import jobs
 from punctuality.schema import ARCHIVE_LINE_DDL
@@ -140,3 +141,38 @@ def test_zip_round_trip(spark, sf0001, tmp_path):
     got = sorted(tuple(r) for r in read.select("archive", "entry", "line_no", "line").collect())
     want = sorted(tuple(r) for r in raw[["archive", "entry", "line_no", "line"]].itertuples(index=False))
     assert got == want
+
+
+def test_zip_entries_spread_over_tasks_and_stream_long_entries(spark, tmp_path):
+    # Made-up archive: one long entry (more lines than one Arrow batch),
+    # several short ones, a folder entry, an empty entry and CRLF lines.
+    folder = tmp_path / "archives"
+    folder.mkdir()
+    long_lines = [f"line {i}" for i in range(archive.ZIP_BATCH_LINES + 5)]
+    with zipfile.ZipFile(folder / "big.zip", "w", zipfile.ZIP_DEFLATED) as bundle:
+        bundle.writestr("part_0/", "")
+        bundle.writestr("part_0/long.csv", "\n".join(long_lines) + "\n")
+        for i in range(1, 6):
+            bundle.writestr(f"part_{i}.csv", f"a{i}\r\nb{i}\n")
+        bundle.writestr("empty.csv", "")
+    entries = archive.zip_entries(spark, str(folder))
+    assert sorted(r.entry for r in entries.collect()) == sorted(
+        ["part_0/long.csv", "empty.csv"] + [f"part_{i}.csv" for i in range(1, 6)]
+    )
+    read = archive.read_zip_archives(spark, str(folder))
+    tasks = read.groupBy(F.spark_partition_id().alias("task")).count().count()
+    assert tasks > 1
+    rows = read.select("entry", "line_no", "line").collect()
+    long_read = sorted((r.line_no, r.line) for r in rows if r.entry == "part_0/long.csv")
+    assert long_read == [(i + 1, text) for i, text in enumerate(long_lines)]
+    short = sorted(
+        (r.entry, r.line_no, r.line)
+        for r in rows
+        if r.entry.startswith("part_") and r.entry != "part_0/long.csv"
+    )
+    assert short == [
+        (f"part_{i}.csv", n, text)
+        for i in range(1, 6)
+        for n, text in ((1, f"a{i}\r"), (2, f"b{i}"))
+    ]
+    assert not [r for r in rows if r.entry == "empty.csv"]
