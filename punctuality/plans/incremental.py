@@ -428,10 +428,12 @@ class Refresh:
             new_flown_rows(flights, self.mark.last_period) if after_mark_only else flights.where(flown())
         )
         # The summary is written to the store: later steps read a small
-        # table instead of recomputing the scan of the flights.
+        # table instead of recomputing the scan of the flights. Its final
+        # aggregate keeps full shuffle parallelism (every scan task sends
+        # its partial rows); the rebalance after it only sizes the files.
         summary = flight_summary(new_rows)
         path = store.summary_path(self.run_id)
-        summary.coalesce(8).write.mode("overwrite").parquet(path)
+        summary.hint("rebalance").write.mode("overwrite").parquet(path)
         self.summary = self.spark.read.parquet(path)
         totals = self.summary.agg(
             F.sum("rows").alias("rows"),
