@@ -430,10 +430,11 @@ class Refresh:
         # The summary is written to the store: later steps read a small
         # table instead of recomputing the scan of the flights. Its final
         # aggregate keeps full shuffle parallelism (every scan task sends
-        # its partial rows); the rebalance after it only sizes the files.
+        # its partial rows); adaptive execution merges the small output
+        # partitions, which also keeps the number of files down.
         summary = flight_summary(new_rows)
         path = store.summary_path(self.run_id)
-        summary.hint("rebalance").write.mode("overwrite").parquet(path)
+        summary.write.mode("overwrite").parquet(path)
         self.summary = self.spark.read.parquet(path)
         totals = self.summary.agg(
             F.sum("rows").alias("rows"),
