@@ -26,7 +26,32 @@ class IngestResult:
     rejects: DataFrame
 
 
-def ingest_lines(lines: DataFrame, out: str) -> IngestResult:
+# Rows per written flight file; a month with more rows is written by
+# several tasks.
+ROWS_PER_FILE = 4_000_000
+
+
+def spread_by_month(flights: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Flights shuffled so that each month is written by
+    ceil(rows / rows_per_file) tasks: a small month becomes one file, and a
+    month holding a large share of all rows is split over many tasks
+    instead of one. The bucket of a row is a hash of its line address, so
+    a retried task gets the same rows. The per-month counts are one row per
+    month present, which bounds the broadcast side."""
+    per_month = flights.groupBy("year", "month").agg(
+        F.ceil(F.count("*") / F.lit(rows_per_file)).cast("int").alias("__buckets")
+    )
+    bucket = F.pmod(F.xxhash64("archive", "entry", "line_no"), F.col("__buckets"))
+    return (
+        flights.join(F.broadcast(per_month), ["year", "month"])
+        .withColumn("__bucket", bucket)
+        .repartition("year", "month", "__bucket")
+        .drop("__buckets", "__bucket")
+        .select(*flights.columns)
+    )
+
+
+def ingest_lines(lines: DataFrame, out: str, rows_per_file: int = ROWS_PER_FILE) -> IngestResult:
     """Classify archive lines and store accepted flights under
     <out>/flights (partitioned by year, month) and rejected lines under
     <out>/quarantine. Rerunning into the same folder replaces the stored
@@ -41,13 +66,9 @@ def ingest_lines(lines: DataFrame, out: str) -> IngestResult:
     stored = spark.read.parquet(staged)
 
     flights_path, quarantine_path = f"{out}/flights", f"{out}/quarantine"
-    (
-        archive.accepted_flights(stored)
-        .repartition("year", "month")
-        .write.mode("overwrite")
-        .partitionBy("year", "month")
-        .parquet(flights_path)
-    )
+    spread_by_month(archive.accepted_flights(stored), rows_per_file).write.mode(
+        "overwrite"
+    ).partitionBy("year", "month").parquet(flights_path)
     archive.rejected_lines(stored).write.mode("overwrite").parquet(quarantine_path)
     return IngestResult(
         read_ingested_flights(spark, flights_path),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from punctuality import jobs
 from punctuality.schema import ARCHIVE_LINE_DDL
 from punctuality.sources import archive
+from punctuality.sources.tables import Tables
 
 INTEGER = re.compile(r"^-?[0-9]+$")
 
@@ -176,3 +177,32 @@ def test_zip_entries_spread_over_tasks_and_stream_long_entries(spark, tmp_path):
         for n, text in ((1, f"a{i}\r"), (2, f"b{i}"))
     ]
     assert not [r for r in rows if r.entry == "empty.csv"]
+
+
+def test_large_month_is_written_by_several_tasks(spark, sf0001, scratch):
+    from punctuality.plans.ingest import ingest_lines
+
+    lines = Tables(spark, sf0001).archive_lines
+    accepted = archive.accepted_flights(archive.classify_lines(lines))
+    per_month = {(r.year, r.month): r["count"] for r in accepted.groupBy("year", "month").count().collect()}
+    rows_per_file = max(per_month.values()) // 4
+    # Adaptive execution merges small shuffle partitions (below 1 MB by
+    # default), which at this size would hide the buckets; turn that off
+    # for this run.
+    key_conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key_conf)
+    spark.conf.set(key_conf, "false")
+    try:
+        stored = ingest_lines(lines, scratch, rows_per_file=rows_per_file)
+    finally:
+        spark.conf.set(key_conf, before)
+    for (year, month), rows in per_month.items():
+        folder = Path(scratch, "flights", f"year={year}", f"month={month}")
+        files = [p for p in folder.iterdir() if p.name.endswith(".parquet")]
+        buckets = -(-rows // rows_per_file)
+        assert 1 <= len(files) <= buckets
+        if buckets >= 4:
+            assert len(files) >= 2
+    key = ["archive", "entry", "line_no"]
+    got = sorted(tuple(r) for r in stored.flights.select(*key).collect())
+    assert got == sorted(tuple(r) for r in accepted.select(*key).collect())
