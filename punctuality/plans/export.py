@@ -46,19 +46,24 @@ def presentable(report: str, df: DataFrame, n: int = 10, ascending: bool = False
 def all_reports(
     flights: DataFrame, airports: DataFrame, airlines: DataFrame, n: int = 10, ascending: bool = False
 ) -> dict[str, DataFrame]:
-    return {
-        "top_airports": reports.top_airports(flights, airports, n, ascending),
-        "top_on_time_airlines": reports.top_on_time_airlines(flights, airlines, n, ascending),
-        "top_airlines_per_airport": reports.top_airlines_per_airport(
-            flights, airports, airlines, n, ascending
-        ),
-        "top_destinations_per_airport": reports.top_destinations_per_airport(
-            flights, airports, n, ascending
-        ),
-        "weekday_on_time_arrivals": reports.weekday_on_time_arrivals(flights, ascending),
-        "delay_cause_counts": reports.delay_cause_counts(flights),
-        "delay_cause_shares": reports.delay_cause_shares(flights),
-    }
+    """The seven reports from one pass over the flights.
+
+    Flown rows are reduced once to the per-route summary the refresh also
+    uses (bounded by routes x carriers x weekdays, not by flights), which is
+    checkpointed to the shared folder; every report is then finished from
+    it, so the flights are scanned once instead of once per report.
+    """
+    from punctuality.functions.predicates import flown
+    from punctuality.plans.incremental import (
+        flight_summary,
+        partials_from_summary,
+        reports_from_state,
+    )
+    from punctuality.session import shared_folder
+
+    shared_folder(flights.sparkSession)
+    summary = flight_summary(flights.where(flown())).checkpoint()
+    return reports_from_state(partials_from_summary(summary), airports, airlines, n, ascending)
 
 
 def write_report(df: DataFrame, path: str) -> None:

@@ -203,3 +203,32 @@ def test_reports_do_not_depend_on_partitioning(spark, sf0001):
         lambda f: reports.weekday_on_time_arrivals(f),
     ):
         assert _rows(build(base)) == _rows(build(shuffled))
+
+
+@pytest.mark.parametrize("n,ascending", [(10, False), (3, True)])
+def test_reports_from_one_summary_equal_direct_reports(spark, odd, n, ascending):
+    from punctuality.plans.export import all_reports
+    from punctuality.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    f = t.flight_records
+    direct = {
+        "top_airports": reports.top_airports(f, t.airports, n, ascending),
+        "top_on_time_airlines": reports.top_on_time_airlines(f, t.airlines, n, ascending),
+        "top_airlines_per_airport": reports.top_airlines_per_airport(
+            f, t.airports, t.airlines, n, ascending
+        ),
+        "top_destinations_per_airport": reports.top_destinations_per_airport(
+            f, t.airports, n, ascending
+        ),
+        "weekday_on_time_arrivals": reports.weekday_on_time_arrivals(f, ascending),
+        "delay_cause_counts": reports.delay_cause_counts(f),
+        "delay_cause_shares": reports.delay_cause_shares(f),
+    }
+    built = all_reports(f, t.airports, t.airlines, n, ascending)
+    assert sorted(built) == sorted(direct)
+    for name, df in direct.items():
+        assert built[name].columns == df.columns, name
+        assert sorted(map(tuple, built[name].collect()), key=str) == sorted(
+            map(tuple, df.collect()), key=str
+        ), name
