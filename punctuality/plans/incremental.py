@@ -241,13 +241,31 @@ def reports_from_state(
     }
 
 
+def partials_per_table(flown_rows: DataFrame) -> dict[str, DataFrame]:
+    """The six state contributions, each counted straight from the flown
+    rows with one aggregate. Used when only some tables are evaluated (a
+    single refreshed report); a full refresh, which needs all six, goes
+    through the shared summary instead."""
+    return {
+        "airport_counts": reports.airport_counts(flown_rows),
+        "airline_counts": reports.airline_on_time_counts(flown_rows),
+        "weekday_counts": reports.weekday_arrivals(flown_rows),
+        "carrier_pairs": reports.carrier_departures(flown_rows).withColumnRenamed(
+            "origin", "airport"
+        ),
+        "route_pairs": reports.route_departures(flown_rows),
+        "cause_totals": reports.cause_state(flown_rows),
+    }
+
+
 def refreshed_state(
     flights: DataFrame, mark: int, legacy: dict[str, DataFrame]
 ) -> dict[str, DataFrame]:
     """State after adding months past the mark to legacy history, as a
-    lazy plan (nothing is written)."""
+    lazy plan (nothing is written); each table costs one pass over the new
+    months."""
     stored = compact_legacy_history(legacy)
-    new = partials_from_flights(new_flown_rows(flights, mark))
+    new = partials_per_table(new_flown_rows(flights, mark))
     return {t: merge_state(stored[t], new[t], t) for t in STATE_TABLES}
 
 
