@@ -58,6 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="ingest ZIP flight archives")
     ingest.add_argument("--archives", required=True, help="folder of *.zip archives")
     ingest.add_argument("--out", required=True, help="folder for flights and quarantine")
+    ingest.add_argument(
+        "--whole-files",
+        action="store_true",
+        help="let Spark read each archive whole (for storage the executors' pyarrow cannot open)",
+    )
 
     refresh = commands.add_parser("refresh", help="add new months to a history store")
     refresh.add_argument("--tables", required=True, help="folder with the dictionaries")
@@ -81,7 +86,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             df.show(50, truncate=False)
     elif args.command == "ingest":
-        stored = ingest_zip_archives(spark, args.archives, args.out)
+        stored = ingest_zip_archives(spark, args.archives, args.out, args.whole_files)
         print(f"flights: {stored.flights.count()} quarantined: {stored.rejects.count()}")
     elif args.command == "refresh":
         tables = Tables(spark, args.tables)

@@ -82,9 +82,9 @@ def read_ingested_flights(spark, path: str) -> DataFrame:
     return spark.read.schema(ddl(INGESTED_FLIGHT_COLUMNS)).parquet(path).select(*names)
 
 
-def ingest_zip_archives(spark, archives: str, out: str) -> IngestResult:
+def ingest_zip_archives(spark, archives: str, out: str, whole_files: bool = False) -> IngestResult:
     """Ingest every *.zip archive under the archives folder: read their
-    entries as lines (entries spread over tasks) and store them as ingest_lines
-    does."""
-    return ingest_lines(archive.read_zip_archives(spark, archives), out)
+    entries as lines (entries spread over tasks, or one task per archive
+    with whole_files) and store them as ingest_lines does."""
+    return ingest_lines(archive.read_zip_archives(spark, archives, whole_files), out)
 

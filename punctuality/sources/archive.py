@@ -215,22 +215,12 @@ def _zip_entries(batches: Iterator) -> Iterator:
         )
 
 
-def _entry_lines(batches: Iterator) -> Iterator:
-    """mapInArrow body: stream the lines of each listed entry in batches of
-    at most ZIP_BATCH_LINES, so memory does not grow with the entry."""
+def _line_batches(bundle: zipfile.ZipFile, entry: str, archive: str, loaded_at) -> Iterator:
+    """The lines of one entry of an open archive as Arrow batches of at
+    most ZIP_BATCH_LINES lines, so memory does not grow with the entry."""
     import pyarrow as pa
 
-    schema = pa.schema(
-        [
-            ("archive", pa.string()),
-            ("entry", pa.string()),
-            ("line_no", pa.int64()),
-            ("line", pa.string()),
-            ("loaded_at", pa.timestamp("us", tz="UTC")),
-        ]
-    )
-
-    def flush(archive, entry, numbers, texts, loaded_at):
+    def flush(numbers, texts):
         n = len(texts)
         return pa.RecordBatch.from_arrays(
             [
@@ -240,25 +230,47 @@ def _entry_lines(batches: Iterator) -> Iterator:
                 pa.array(texts, pa.string()),
                 pa.array([loaded_at] * n, pa.timestamp("us", tz="UTC")),
             ],
-            schema=schema,
+            names=["archive", "entry", "line_no", "line", "loaded_at"],
         )
 
+    numbers, texts = [], []
+    with bundle.open(entry) as stream:
+        for number, raw in enumerate(stream, start=1):
+            if raw.endswith(b"\n"):
+                raw = raw[:-1]
+            numbers.append(number)
+            texts.append(raw.decode("utf-8", errors="replace"))
+            if len(texts) >= ZIP_BATCH_LINES:
+                yield flush(numbers, texts)
+                numbers, texts = [], []
+    if texts:
+        yield flush(numbers, texts)
+
+
+def _entry_lines(batches: Iterator) -> Iterator:
+    """mapInArrow body: stream the lines of each listed entry, opening its
+    archive from storage."""
     for batch in batches:
         for row in batch.to_pylist():
-            archive, entry, loaded_at = row["archive"], row["entry"], row["loaded_at"]
             with _open_file(row["path"]) as handle, zipfile.ZipFile(handle) as bundle:
-                numbers, texts = [], []
-                with bundle.open(entry) as stream:
-                    for number, raw in enumerate(stream, start=1):
-                        if raw.endswith(b"\n"):
-                            raw = raw[:-1]
-                        numbers.append(number)
-                        texts.append(raw.decode("utf-8", errors="replace"))
-                        if len(texts) >= ZIP_BATCH_LINES:
-                            yield flush(archive, entry, numbers, texts, loaded_at)
-                            numbers, texts = [], []
-                if texts:
-                    yield flush(archive, entry, numbers, texts, loaded_at)
+                yield from _line_batches(bundle, row["entry"], row["archive"], row["loaded_at"])
+
+
+def _whole_file_lines(batches: Iterator) -> Iterator:
+    """mapInArrow body: stream the lines of every entry of archives whose
+    bytes Spark has already read (binaryFile content)."""
+    import io
+
+    for batch in batches:
+        for path, stamp, content in zip(
+            batch.column("path").to_pylist(),
+            batch.column("modificationTime").to_pylist(),
+            batch.column("content"),
+        ):
+            with zipfile.ZipFile(io.BytesIO(content.as_py())) as bundle:
+                for info in bundle.infolist():
+                    if not info.is_dir():
+                        yield from _line_batches(bundle, info.filename, os.path.basename(path), stamp)
 
 
 def zip_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +287,7 @@ def zip_entries(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(_zip_entries, ZIP_ENTRY_DDL)
 
 
-def read_zip_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_zip_archives(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
     """Raw lines of every *.zip archive under folder, whatever the entries
     are called. loaded_at is the archive file's modification time.
 
@@ -286,7 +298,21 @@ def read_zip_archives(spark: SparkSession, folder: str) -> DataFrame:
     one task. Archives are never loaded whole into memory, so their size
     is not limited by Spark's 2 GB binary column. A corrupt archive fails
     the read rather than being skipped silently.
+
+    Streaming from storage opens the files with pyarrow's file systems
+    (local, HDFS, S3, GCS) on the executors. Where those cannot reach the
+    files, whole_files=True lets Spark read each archive as one binary
+    value instead: one task per archive, archives up to 2 GB.
     """
+    if whole_files:
+        files = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.zip")
+            .option("recursiveFileLookup", "true")
+            .load(folder)
+            .select("path", "modificationTime", "content")
+        )
+        return files.mapInArrow(_whole_file_lines, ARCHIVE_LINE_DDL)
     entries = zip_entries(spark, folder)
     # One action over the listing (one row per entry) sizes the read. The
     # explicit count keeps adaptive execution from folding the tiny listing

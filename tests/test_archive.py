@@ -138,10 +138,11 @@ def test_zip_round_trip(spark, sf0001, tmp_path):
                 assert list(ordered.line_no) == list(range(1, len(ordered) + 1))
                 bundle.writestr(entry, "\n".join(ordered.line) + "\n")
     (folder / "notes.txt").write_text("not an archive\n")
-    read = archive.read_zip_archives(spark, str(folder))
-    got = sorted(tuple(r) for r in read.select("archive", "entry", "line_no", "line").collect())
     want = sorted(tuple(r) for r in raw[["archive", "entry", "line_no", "line"]].itertuples(index=False))
-    assert got == want
+    for whole_files in (False, True):
+        read = archive.read_zip_archives(spark, str(folder), whole_files=whole_files)
+        got = sorted(tuple(r) for r in read.select("archive", "entry", "line_no", "line").collect())
+        assert got == want
 
 
 def test_zip_entries_spread_over_tasks_and_stream_long_entries(spark, tmp_path):
