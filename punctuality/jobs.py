@@ -19,7 +19,13 @@ from punctuality.operators.dimensions import one_name_per_code
 from punctuality.plans import audits, incremental, monthly, reports
 from punctuality.session import new_work_folder
 from punctuality.sources import archive
-from punctuality.sources.journal import journal_lines, latest_mark, latest_mark_frame
+from punctuality.sources.journal import (
+    append_journal,
+    journal_lines,
+    latest_mark,
+    latest_mark_frame,
+    read_journal,
+)
 from punctuality.sources.tables import Tables
 
 
@@ -279,10 +285,19 @@ def late_rows_skipped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_journal_entry(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the folder's run journal into a fresh journal folder, append the
+    line a refresh of the flights would record, and return that line
+    (without its run date). Nothing is appended when neither the journal
+    nor the flights hold a month."""
     t = _t(spark, folder)
-    return incremental.journal_entry_after(spark, t.flight_records, t.run_journal).drop(
-        "processed"
-    )
+    path = f"{new_work_folder(spark, 'journal')}/journal"
+    # Journal files always carry run_id; these lines commit no snapshot.
+    no_run = F.lit(None).cast("bigint").alias("run_id")
+    append_journal(t.run_journal.select("*", no_run), path)
+    line = incremental.journal_entry_after(spark, t.flight_records, read_journal(spark, path))
+    if not line.isEmpty():
+        append_journal(line.select("*", no_run), path)
+    return line.drop("processed")
 
 
 # ---------------------------------------------------------------- history and refresh
