@@ -40,6 +40,7 @@ from punctuality.schema import (
     HEADER_MARKER,
     INGESTED_FLIGHT_NAMES,
 )
+from punctuality.session import shared_folder
 
 BYTE_ORDER_MARK = "\ufeff"
 # A double-quoted CSV field, with "" as an escaped quote inside it.
@@ -313,8 +314,11 @@ def read_zip_archives(spark: SparkSession, folder: str, whole_files: bool = Fals
             .select("path", "modificationTime", "content")
         )
         return files.mapInArrow(_whole_file_lines, ARCHIVE_LINE_DDL)
-    entries = zip_entries(spark, folder)
-    # One action over the listing (one row per entry) sizes the read. The
+    # The listing (one row per entry) is checkpointed to the shared folder,
+    # so the archives' directories are read once for sizing and reading.
+    shared_folder(spark)
+    entries = zip_entries(spark, folder).checkpoint()
+    # One action over the listing sizes the read. The
     # explicit count keeps adaptive execution from folding the tiny listing
     # into a single partition, which would serialise all decompression.
     # Up to four tasks per core keeps many small entries from becoming
