@@ -274,17 +274,23 @@ def _whole_file_lines(batches: Iterator) -> Iterator:
                         yield from _line_batches(bundle, info.filename, os.path.basename(path), stamp)
 
 
-def zip_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, archive, entry, loaded_at) for every file entry of every *.zip
-    archive under folder. Only the archives' central directories are read;
-    the file listing itself never loads file contents."""
-    files = (
+def _archive_files(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The *.zip files under folder, at any depth; file contents are read
+    only when the content column is selected."""
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "modificationTime")
+        .select(*columns)
     )
+
+
+def zip_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, archive, entry, loaded_at) for every file entry of every *.zip
+    archive under folder. Only the archives' central directories are read;
+    the file listing itself never loads file contents."""
+    files = _archive_files(spark, folder, "path", "modificationTime")
     return files.mapInArrow(_zip_entries, ZIP_ENTRY_DDL)
 
 
@@ -306,23 +312,16 @@ def read_zip_archives(spark: SparkSession, folder: str, whole_files: bool = Fals
     value instead: one task per archive, archives up to 2 GB.
     """
     if whole_files:
-        files = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.zip")
-            .option("recursiveFileLookup", "true")
-            .load(folder)
-            .select("path", "modificationTime", "content")
-        )
+        files = _archive_files(spark, folder, "path", "modificationTime", "content")
         return files.mapInArrow(_whole_file_lines, ARCHIVE_LINE_DDL)
     # The listing (one row per entry) is checkpointed to the shared folder,
     # so the archives' directories are read once for sizing and reading.
     shared_folder(spark)
     entries = zip_entries(spark, folder).checkpoint()
-    # One action over the listing sizes the read. The
-    # explicit count keeps adaptive execution from folding the tiny listing
-    # into a single partition, which would serialise all decompression.
-    # Up to four tasks per core keeps many small entries from becoming
-    # as many tiny tasks.
+    # An explicit number of range partitions keeps adaptive execution from
+    # folding the tiny listing into one partition, which would serialise
+    # all decompression; up to four tasks per core keeps many small
+    # entries from becoming as many tiny tasks.
     count = entries.count()
     tasks = max(1, min(count, 4 * spark.sparkContext.defaultParallelism))
     spread = entries.repartitionByRange(tasks, "path", "entry")
