@@ -50,6 +50,7 @@ from punctuality.functions.predicates import (
 from punctuality.operators.aggregates import cause_totals, causes_long, merge_counts
 from punctuality.plans import reports
 from punctuality.schema import CAUSES, STATE_DDL, STATE_KEYS
+from punctuality.sources.files import remove_folder
 from punctuality.sources.journal import Mark, append_journal, latest_mark, read_journal
 from punctuality.sources.tables import read_or_empty
 
@@ -344,7 +345,7 @@ class HistoryStore:
         return f"{self.root}/state/{table}/run_id={run_id}"
 
     def summary_path(self, run_id: int) -> str:
-        return f"{self.root}/staging/run_id={run_id}/flight_summary"
+        return f"{self.root}/staging/run_id={run_id}"
 
     def report_path(self, report: str, run_id: int) -> str:
         return f"{self.root}/reports/run_id={run_id}/{report}"
@@ -511,6 +512,11 @@ class Refresh:
             append_journal(line, self.store.journal_path)
         return line
 
+    def remove_summary(self) -> None:
+        """Delete the flight summary this attempt wrote; call after commit,
+        when state and reports no longer read it."""
+        remove_folder(self.store.summary_path(self.run_id))
+
 
 def refresh(
     store: HistoryStore,
@@ -529,6 +535,7 @@ def refresh(
     attempt.write_state()
     written = attempt.write_reports() if with_reports else {}
     line = attempt.commit()
+    attempt.remove_summary()
     return RefreshResult(attempt.committed_run or 0, attempt.mark, attempt.new_rows, line, written)
 
 

@@ -41,6 +41,7 @@ from punctuality.schema import (
     INGESTED_FLIGHT_NAMES,
 )
 from punctuality.session import shared_folder
+from punctuality.sources.files import open_input
 
 BYTE_ORDER_MARK = "\ufeff"
 # A double-quoted CSV field, with "" as an escaped quote inside it.
@@ -177,17 +178,6 @@ def entry_summary(classified: DataFrame) -> DataFrame:
 ZIP_ENTRY_DDL = "path string, archive string, entry string, loaded_at timestamp"
 
 
-def _open_file(path: str):
-    """A seekable file for a path Spark listed (file:, hdfs:, s3a:, gs: ...),
-    opened from the executor; only the bytes read are fetched."""
-    from pyarrow import fs
-
-    if path.startswith(("s3a://", "s3n://")):
-        path = "s3://" + path.split("://", 1)[1]
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
-
-
 def _zip_entries(batches: Iterator) -> Iterator:
     """mapInArrow body: list the file entries of each archive from its
     central directory, without decompressing anything."""
@@ -198,7 +188,7 @@ def _zip_entries(batches: Iterator) -> Iterator:
         for path, stamp in zip(
             batch.column("path").to_pylist(), batch.column("modificationTime").to_pylist()
         ):
-            with _open_file(path) as handle, zipfile.ZipFile(handle) as bundle:
+            with open_input(path) as handle, zipfile.ZipFile(handle) as bundle:
                 for info in bundle.infolist():
                     if not info.is_dir():
                         paths.append(path)
@@ -253,7 +243,7 @@ def _entry_lines(batches: Iterator) -> Iterator:
     archive from storage."""
     for batch in batches:
         for row in batch.to_pylist():
-            with _open_file(row["path"]) as handle, zipfile.ZipFile(handle) as bundle:
+            with open_input(row["path"]) as handle, zipfile.ZipFile(handle) as bundle:
                 yield from _line_batches(bundle, row["entry"], row["archive"], row["loaded_at"])
 
 

@@ -5,6 +5,7 @@ changes nothing, and refreshed reports equal one-shot reports."""
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ def test_first_run_equals_one_shot_reports(spark, tables, scratch):
     flown = flights.where("cancelled <=> 1 = false").count()
     total = incremental.state_total(store.snapshot("airport_counts", result.run_id), "flights")
     assert total == 2 * flown
+    # The run's flight summary is removed once the journal line is written.
+    assert not Path(store.summary_path(result.run_id)).exists()
+    assert Path(store.snapshot_path("airport_counts", result.run_id)).exists()
 
 
 def test_month_by_month_equals_full_load(spark, tables, scratch):
