@@ -207,3 +207,14 @@ def test_large_month_is_written_by_several_tasks(spark, sf0001, scratch):
     key = ["archive", "entry", "line_no"]
     got = sorted(tuple(r) for r in stored.flights.select(*key).collect())
     assert got == sorted(tuple(r) for r in accepted.select(*key).collect())
+
+
+def test_entry_listing_does_not_read_file_contents(spark, tmp_path):
+    folder = tmp_path / "archives"
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "one.zip", "w") as bundle:
+        bundle.writestr("one.csv", "a\n")
+    plan = archive.zip_entries(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "binaryFile" in line or "BinaryFile" in line]
+    assert scan, plan
+    assert all("content" not in line for line in scan), scan
