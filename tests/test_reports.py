@@ -232,3 +232,14 @@ def test_reports_from_one_summary_equal_direct_reports(spark, odd, n, ascending)
         assert sorted(map(tuple, built[name].collect()), key=str) == sorted(
             map(tuple, df.collect()), key=str
         ), name
+
+
+def test_exported_reports_do_not_rescan_flights(spark, sf0001):
+    from punctuality.plans.export import all_reports
+    from punctuality.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    built = all_reports(t.flight_records, t.airports, t.airlines)
+    for name, df in built.items():
+        assert "flight_records" not in _plan(df), name
+    assert "flight_records" in _plan(reports.top_airports(t.flight_records, t.airports))
