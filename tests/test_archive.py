@@ -117,7 +117,6 @@ def test_entry_summary_adds_up(spark, odd):
 
 def test_ingest_writes_partitioned_flights_and_quarantine(spark, sf0001, scratch):
     from punctuality.plans.ingest import ingest_lines
-    from punctuality.sources.tables import Tables
 
     lines = Tables(spark, sf0001).archive_lines
     stored = ingest_lines(lines, scratch)
