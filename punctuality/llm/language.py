@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Longest context in bytes.
-ORDER = 5
+ORDER = 4
 #: Expected number of training documents per language, chosen by a hash of
 #: their text and id; a bound on the model's size, not on what is predicted.
-TRAINING_DOCUMENTS = 500
+TRAINING_DOCUMENTS = 300
 CACHE_WORDS = 400_000
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 #: ASCII letters in lower case, other ASCII as a space, the rest as it is.

@@ -27,6 +27,7 @@ def drop_shared_lines(
     min_documents: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """(id_col, n_lines, n_dropped, kept) for every row of docs: kept is the
     text without the lines whose key has min_chars code points or more and
@@ -36,9 +37,13 @@ def drop_shared_lines(
     A null or empty text is one empty line, which always stays. Each row
     counts as a document of its own, repeated rows too; rows that share the
     largest id all keep the line, a row without an id keeps it only where no
-    holder has one. Other columns are ignored.
+    holder has one. A struct column carried holds the columns named so; all
+    others are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    extra = [F.struct(*carried).alias("carried")] if carried else []
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), *extra
+    )
     rows = rows.withColumns(
         {"k1": F.xxhash64("id", "text"), "k2": F.xxhash64(F.lit(1), "text", "id")}
     )
@@ -80,6 +85,7 @@ def drop_shared_lines(
         F.when(F.col("dropped").isNull(), F.col("text"))
         .otherwise(_without(F.col("text"), F.col("dropped")))
         .alias("kept"),
+        *(["carried"] if carried else []),
     )
 
 

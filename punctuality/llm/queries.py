@@ -89,12 +89,14 @@ def encoded_documents(
     return token_digests(bpe.encode_documents(read(spark, folder, "documents"), ranks))
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
+def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """Digests of encoded documents, followed by the columns in more."""
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 
