@@ -162,8 +162,15 @@ def token_file_index(
         read(spark, folder, "documents"), path, definition, END_OF_DOCUMENT
     )
     stored = token_files.read_token_files(spark, path)
-    return stored.select(
-        "doc_id", "start", "n_tokens", token_files.checksum(F.col("ids")).alias("ids_crc32")
+    checked = stored.select(
+        "doc_id",
+        "file",
+        "file_start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        token_files.checksum(F.col("ids")).alias("ids_crc32"),
+    )
+    return token_files.with_starts(checked, stored).select(
+        "doc_id", "start", "n_tokens", "ids_crc32"
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,10 @@ ENCODINGS = {
     "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "PARQUET_2_0"},
     "dictionary": {"parquet.enable.dictionary": "true", "parquet.writer.version": "PARQUET_2_0"},
 }
+#: The alphabet of byte-level tokenizers: visible Latin-1 characters stand for
+#: themselves, other bytes for the characters from 256 on, in order.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+ALPHABET = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
 def read_text(path: str) -> str:
@@ -43,14 +48,16 @@ class Pieces(dict):
     """Piece of text -> ids from the tokenizers library, as bytes of
     little-endian 32-bit integers.
 
-    A byte-level tokenizer never joins text across the start of white space,
-    so each stretch of white space with the word after it can be encoded
-    once and looked up from then on. Other tokenizers get whole texts.
+    A byte-level tokenizer never joins text across the start of white space
+    or between letters and closing marks, so such a piece is encoded once and
+    looked up from then on. Words go straight to the library's model, in the
+    alphabet that it has for bytes. Other tokenizers get whole texts.
     """
 
     WHITE_PAIR = re.compile(r"\s\s|\s\Z")
     #: Python counts the separators 1C to 1F as white space, Unicode does not.
     PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+    MARKS = ".,;:!?"
 
     def __init__(self, definition: str, limit: int = CACHE_PIECES):
         from tokenizers import Tokenizer
@@ -70,14 +77,20 @@ class Pieces(dict):
         )
 
     def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<i4").tobytes()
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        found = self.whole(piece)
+        word = piece.rstrip(self.MARKS)
+        if word != piece and word[1:].isalpha():
+            return self[word] + self[piece[len(word) :]]
+        if piece[:1] == " " and piece[1:].isalpha():
+            letters = piece.encode().decode("latin-1").translate(ALPHABET)
+            found = array("i", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+        else:
+            found = self.whole(piece)
         if len(piece) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
             self[piece] = found
         return found
 
@@ -151,10 +164,15 @@ def _pieces(shared) -> Pieces:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, start (tokens of all documents before it, over all files),
-    n_tokens and ids. Selecting no ids reads the metadata columns only."""
-    stored = spark.read.schema(TOKEN_COLUMNS).parquet(path)
-    stored = stored.select("*", F.col("_metadata.file_path").alias("file"))
+    """doc_id, n_tokens, file_start and ids as stored, and the file. Selecting
+    no ids reads the other columns only."""
+    return spark.read.schema(TOKEN_COLUMNS).parquet(path).select("*", F.col("_metadata.file_path").alias("file"))
+
+
+def with_starts(tokens: DataFrame, stored: DataFrame) -> DataFrame:
+    """tokens, which have file and file_start, with start instead: the tokens
+    of all documents before, over all files of stored. Select what is needed
+    before, so that ids stay where they are read."""
     # One row per file.
     files = stored.groupBy("file").agg(F.sum("n_tokens").alias("size"), F.min("doc_id").alias("low"))
     files = files.select(
@@ -164,9 +182,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             " - size"
         ).alias("before"),
     )
-    return stored.join(files, "file").select(
-        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids"
-    )
+    placed = tokens.join(files, "file").withColumn("start", F.col("before") + F.col("file_start"))
+    return placed.drop("file", "file_start", "before")
 
 
 def checksum(ids: Column) -> Column:
