@@ -35,6 +35,8 @@ WHITE_SPACE = (
     (0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
     (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000),
 )
+#: Bytes from which a heap pays off.
+LONG_SLICE = 500
 #: Distinct slices that a worker remembers before it starts afresh.
 CACHE_SLICES = 400_000
 
@@ -116,10 +118,29 @@ class SliceTokens(dict):
 
 def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one slice: neighbouring parts whose union has the lowest
-    rank are merged first, the leftmost of equals, until none has a rank.
-    A heap keeps this near linear for very long slices."""
+    rank are merged first, the leftmost of equals, until none has a rank."""
     if data in ranks:
         return [ranks[data]]
+    if len(data) > LONG_SLICE:
+        return merge_long(data, ranks)
+    rank_of, none = ranks.get, len(ranks) + 1
+    cuts = list(range(len(data) + 1))
+    pairs = [rank_of(data[i : i + 2], none) for i in cuts[:-2]]
+    while pairs:
+        lowest = min(pairs)
+        if lowest == none:
+            break
+        i = pairs.index(lowest)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank_of(data[cuts[i] : cuts[i + 2]], none)
+        if i:
+            pairs[i - 1] = rank_of(data[cuts[i - 1] : cuts[i + 1]], none)
+    return [ranks[data[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def merge_long(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """merge() with a heap, which stays near linear for very long slices."""
     size = len(data)
     end = list(range(1, size + 1))  # end of the part that starts here, 0 once merged away
     previous = list(range(-1, size - 1))
