@@ -116,7 +116,9 @@ def mix_sources(
     )
     blocks = _blocks(rows, block_words)
     slots = _slots(targets, block_words, seed)
-    pieces = slots.join(blocks, ["stream", "block"]).where(F.col("from_word") < F.col("take"))
+    # Both sides grow with the documents, which the few sources at the start of
+    # slots hide from size estimates; merging keeps them from being broadcast.
+    pieces = slots.hint("merge").join(blocks, ["stream", "block"]).where(F.col("from_word") < F.col("take"))
     return known, pieces.select(
         "shard",
         "slot",
