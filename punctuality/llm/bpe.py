@@ -38,7 +38,7 @@ WHITE_SPACE = (
 #: Bytes from which a heap pays off.
 LONG_SLICE = 500
 #: Distinct slices that a worker remembers before it starts afresh.
-CACHE_SLICES = 400_000
+CACHE_SLICES = 300_000
 
 
 @cache
@@ -196,10 +196,14 @@ class Codec:
         def encoded(texts: pa.Array) -> pa.Array:
             slices, vocabulary = _tables(shared)
             found = [slices.encode(text) if text else b"" for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(found), "<i4")
             bounds = np.cumsum([0, *(len(x) // 4 for x in found)])
-            ends = np.concatenate([[0], np.cumsum(vocabulary.lengths[ids], dtype=np.int64)])
-            starts = (ends[:-1] - np.repeat(ends[bounds[:-1]], np.diff(bounds))).astype(np.int32)
+            ids = np.frombuffer(b"".join(found), "<i4")
+            del found
+            starts = vocabulary.lengths[ids]  # turned into starts in place, to save memory
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                if b > a:
+                    starts[a + 1 : b] = np.cumsum(starts[a : b - 1], dtype=np.int32)
+                    starts[a] = 0
             lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), x) for x in (ids, starts)]
             return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
 

@@ -186,15 +186,17 @@ def _blended(verdict: str) -> Column:
 
 def _threshold(scores: DataFrame) -> float:
     """The score that splits held-out allowed and blocked URLs with the
-    smallest sum of both error rates; 0 where either kind is missing. The
-    window holds one row per step of the score."""
+    smallest sum of both error rates, in the middle between the scores on
+    either side; 0 where either kind is missing. The window holds one row per
+    step of the score."""
     held = scores.where("held_out").groupBy(F.floor(F.col("score") * STEPS).alias("step"))
     steps = held.agg(F.sum(ALLOW).alias("good"), F.sum(BLOCK).alias("bad"))
     errors = steps.selectExpr(
         "step",
+        "coalesce(lead(step) over (order by step), step + 1) as next",
         "sum(good) over (order by step) / sum(good) over ()"
         " - sum(bad) over (order by step) / sum(bad) over () as error",
         "sum(good) over () > 0 and sum(bad) over () > 0 as known",
     )
     best = errors.where("known").orderBy("error", F.abs("step"), "step").first()
-    return (best["step"] + 1) / STEPS if best and best["error"] < 0 else 0.0
+    return (best["step"] + 1 + best["next"]) / 2 / STEPS if best and best["error"] < 0 else 0.0
