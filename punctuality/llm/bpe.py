@@ -19,13 +19,14 @@ import base64
 import heapq
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 OTHER, LETTER, NUMBER, WHITE = range(4)
 SPACE, APOSTROPHE = ord(" "), ord("'")
@@ -39,6 +40,8 @@ WHITE_SPACE = (
 LONG_SLICE = 500
 #: Distinct slices that a worker remembers before it starts afresh.
 CACHE_SLICES = 300_000
+#: Documents that are returned at once.
+BATCH_ROWS = 256
 
 
 @cache
@@ -170,68 +173,21 @@ def merge_long(data: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Vocabulary:
-    """Token bytes back to back, with the offset and length of each id."""
+    """The bytes of each token id, and their number."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        tokens = sorted(ranks, key=ranks.get)
-        self.tokens = [b""] * (ranks[tokens[-1]] + 1 if tokens else 0)
-        for token in tokens:
-            self.tokens[ranks[token]] = token
+        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.lengths = np.fromiter(map(len, self.tokens), np.int32, len(self.tokens))
 
+    def starts(self, ids: np.ndarray) -> np.ndarray:
+        """Byte offsets at which the tokens of one text start."""
+        lengths = self.lengths[ids]
+        return np.cumsum(lengths, dtype=np.int32) - lengths
 
-class Codec:
-    """Encoder and decoder columns for one rank table. The table goes to
-    each worker once; its size is that of the vocabulary."""
-
-    def __init__(self, docs: DataFrame, ranks: dict[bytes, int]):
-        self.shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def encode(self, text: Column) -> Column:
-        """struct<ids, offsets> of a text: token ids, and the offset in the
-        UTF-8 text at which each token starts. Null gives empty lists."""
-        shared = self.shared
-
-        @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            slices, vocabulary = _tables(shared)
-            found = [slices.encode(text) if text else b"" for text in texts.to_pylist()]
-            bounds = np.cumsum([0, *(len(x) // 4 for x in found)])
-            ids = np.frombuffer(b"".join(found), "<i4")
-            del found
-            starts = vocabulary.lengths[ids]  # turned into starts in place, to save memory
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                if b > a:
-                    starts[a + 1 : b] = np.cumsum(starts[a : b - 1], dtype=np.int32)
-                    starts[a] = 0
-            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), x) for x in (ids, starts)]
-            return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
-
-        return encoded(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The UTF-8 bytes (binary) of a list of token ids; null for null."""
-        shared = self.shared
-
-        @F.arrow_udf("binary")
-        def decoded(lists: pa.Array) -> pa.Array:
-            token = _tables(shared)[1].tokens.__getitem__
-            return pa.array(
-                [None if x is None else b"".join(map(token, x)) for x in _as_lists(lists)],
-                pa.binary(),
-            )
-
-        return decoded(ids)
-
-
-def _as_lists(lists: pa.Array) -> list[list[int] | None]:
-    values = lists.values.to_numpy(zero_copy_only=False)
-    bounds = lists.offsets.to_numpy()
-    known = lists.is_valid().to_pylist()
-    return [
-        values[a:b].tolist() if valid else None
-        for a, b, valid in zip(bounds[:-1], bounds[1:], known)
-    ]
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 _worker_tables: dict[int, tuple[SliceTokens, Vocabulary]] = {}
@@ -254,9 +210,29 @@ def encode_documents(
     of the whole text, the byte offset at which each token starts, and the
     bytes that the ids decode to. Null and empty texts have no tokens. Other
     columns are ignored; repeated rows are returned as often as they occur.
+
+    The rank table goes to each worker once; its size is that of the
+    vocabulary. Results leave a worker in small batches.
     """
-    codec = Codec(docs, read_ranks(ranks_path))
-    encoded = docs.select(F.col(id_col), codec.encode(F.col(text_col)).alias("tokens"))
-    return encoded.select(
-        id_col, "tokens.ids", "tokens.offsets", codec.decode(F.col("tokens.ids")).alias("decoded")
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices, vocabulary = _tables(shared)
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
+                texts = part.column(1).to_pylist()
+                ids = [np.frombuffer(slices.encode(text or ""), "<i4") for text in texts]
+                bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                columns = [
+                    part.column(0),
+                    pa.ListArray.from_arrays(bounds, np.concatenate(ids)),
+                    pa.ListArray.from_arrays(bounds, np.concatenate([*map(vocabulary.starts, ids)])),
+                    pa.array(map(vocabulary.decode, ids), pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, [id_col, "ids", "offsets", "decoded"])
+
+    texts = docs.select(id_col, text_col)
+    schema = texts.select(id_col).schema.add("ids", ArrayType(IntegerType()))
+    schema = schema.add("offsets", ArrayType(IntegerType())).add("decoded", BinaryType())
+    return texts.mapInArrow(encode, schema)

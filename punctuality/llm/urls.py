@@ -189,7 +189,8 @@ def _threshold(scores: DataFrame) -> float:
     smallest sum of both error rates, in the middle between the scores on
     either side; 0 where either kind is missing. The window holds one row per
     step of the score."""
-    held = scores.where("held_out").groupBy(F.floor(F.col("score") * STEPS).alias("step"))
+    decided = scores.where(F.col("held_out") & (F.col(ALLOW) + F.col(BLOCK) > 0))
+    held = decided.groupBy(F.floor(F.col("score") * STEPS).alias("step"))
     steps = held.agg(F.sum(ALLOW).alias("good"), F.sum(BLOCK).alias("bad"))
     errors = steps.selectExpr(
         "step",

@@ -38,9 +38,10 @@ def test_hosts_paths_and_rules(spark):
 
 
 def test_model_judges_undecided_urls_by_their_characters(spark):
-    """Invented: allowed and blocked paths differ in their syllables."""
+    """Invented: allowed and blocked paths differ in their syllables, which
+    make up most of each URL, and the judged ones have a new host."""
     rng = random.Random(2)
-    path = lambda parts: "".join(rng.choices(parts, k=6))
+    path = lambda parts: "".join(rng.choices(parts, k=15))
     good, bad = ["news", "item", "read"], ["xxcash", "w1n", "p0ker"]
     rows = [f"http://a.org/fr/{path(good)}" for _ in range(80)] + [f"http://b.net/{path(bad)}" for _ in range(80)]
     new = [(f"http://c.com/{path(p)}", v) for p, v in ((good, "allow"), (bad, "block")) for _ in range(20)]
