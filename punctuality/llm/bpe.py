@@ -86,6 +86,12 @@ def slice_starts(text: str) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def slices(text: str) -> Iterator[str]:
+    """The slices of a text, in order."""
+    starts = slice_starts(text).tolist()
+    return map(text.__getitem__, map(slice, starts, [*starts[1:], len(text)]))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes -> rank, from a file with a base64 token and its rank per
     line. path is local or a URI."""
@@ -114,9 +120,7 @@ class SliceTokens(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        starts = slice_starts(text).tolist()
-        ends = [*starts[1:], len(text)]
-        return b"".join(map(self.__getitem__, map(text.__getitem__, map(slice, starts, ends))))
+        return b"".join(map(self.__getitem__, slices(text)))
 
 
 def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -217,12 +221,12 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices, vocabulary = _tables(shared)
+        tokens, vocabulary = _tables(shared)
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
                 texts = part.column(1).to_pylist()
-                ids = [np.frombuffer(slices.encode(text or ""), "<i4") for text in texts]
+                ids = [np.frombuffer(tokens.encode(text or ""), "<i4") for text in texts]
                 bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                 columns = [
                     part.column(0),

@@ -10,7 +10,6 @@ the pages of a few documents.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -21,6 +20,8 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctuality.llm.bpe import slices
+
 #: Distinct pieces of text that a worker remembers before it starts afresh.
 CACHE_PIECES = 400_000
 TOKEN_COLUMNS = "doc_id long, n_tokens long, file_start long, ids array<int>"
@@ -48,17 +49,12 @@ class Pieces(dict):
     """Piece of text -> ids from the tokenizers library, as bytes of
     little-endian 32-bit integers.
 
-    A byte-level tokenizer never joins text across the start of white space
-    or between letters and closing marks, so such a piece is encoded once and
-    looked up from then on. Words go straight to the library's model, in the
-    alphabet that it has for bytes. Other tokenizers get whole texts.
+    A byte-level tokenizer cuts a text into slices first and never joins
+    them, so each distinct slice goes to the library's model once, in the
+    alphabet that it has for bytes, and is looked up from then on. Other
+    tokenizers get whole texts.
     """
 
-    WHITE_PAIR = re.compile(r"\s\s|\s\Z")
-    #: Python counts the separators 1C to 1F as white space, Unicode does not.
-    PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-    MARKS = ".,;:!?"
-
     def __init__(self, definition: str, limit: int = CACHE_PIECES):
         from tokenizers import Tokenizer
 
@@ -66,6 +62,7 @@ class Pieces(dict):
         self.limit = limit
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         parts = json.loads(definition)
         before = parts.get("pre_tokenizer") or {}
         self.separable = (
@@ -80,14 +77,8 @@ class Pieces(dict):
         return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        word = piece.rstrip(self.MARKS)
-        if word != piece and word[1:].isalpha():
-            return self[word] + self[piece[len(word) :]]
-        if piece[:1] == " " and piece[1:].isalpha():
-            letters = piece.encode().decode("latin-1").translate(ALPHABET)
-            found = array("i", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
-        else:
-            found = self.whole(piece)
+        letters = piece.encode().decode("latin-1").translate(ALPHABET)
+        found = array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
         if len(piece) <= 64:
             if len(self) >= self.limit:
                 self.clear()
@@ -95,14 +86,7 @@ class Pieces(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        if not self.separable:
-            return self.whole(text)
-        if self.WHITE_PAIR.search(text):
-            pieces = self.PIECE.findall(text)
-        else:  # the same pieces, found faster
-            first, *rest = text.replace("\n", " \n").split(" ")
-            pieces = [first, *(p if p[0] == "\n" else " " + p for p in rest)]
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, slices(text))) if self.separable else self.whole(text)
 
 
 def write_token_files(
