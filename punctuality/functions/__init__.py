@@ -1,45 +1 @@
-"""Column expressions: predicates, parsing and display labels."""
-
-from punctuality.functions.labels import (
-    MONTH_NAMES_RU,
-    WEEKDAY_NAMES,
-    month_name_ru,
-    percent_share,
-    period_label,
-    run_date_text,
-    unknown_code,
-    weekday_name,
-)
-from punctuality.functions.parsing import is_integer_text, parse_date, parse_integer
-from punctuality.functions.predicates import (
-    flown,
-    has_breakdown,
-    on_time_arrival,
-    on_time_departure,
-    on_time_duration,
-    period,
-    period_after,
-    period_at_or_before,
-)
-
-__all__ = [
-    "MONTH_NAMES_RU",
-    "WEEKDAY_NAMES",
-    "flown",
-    "has_breakdown",
-    "is_integer_text",
-    "month_name_ru",
-    "on_time_arrival",
-    "on_time_departure",
-    "on_time_duration",
-    "parse_date",
-    "parse_integer",
-    "percent_share",
-    "period",
-    "period_after",
-    "period_at_or_before",
-    "period_label",
-    "run_date_text",
-    "unknown_code",
-    "weekday_name",
-]
+"""Column expressions."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An integer in text: an optional minus sign and digits; surrounding spaces
 # are ignored. Anything else (12.0, NA, an empty field) is not an integer.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def is_integer_text(text: Column) -> Column:

@@ -2,7 +2,9 @@
 
 "On time" has three meanings, each used by a different report: a flight
 that took no longer than scheduled, one that departed on time or early,
-and one that arrived on time or early. Zero counts as on time.
+and one that arrived on time or early. Zero counts as on time. These three are
+NULL where a time is unknown; filters and count_if() take NULL for false, and
+plain comparisons reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -22,17 +24,17 @@ def flown() -> Column:
 
 def on_time_duration() -> Column:
     """Took no longer than scheduled; both durations must be known."""
-    return F.coalesce(F.col("elapsed_time") <= F.col("scheduled_time"), F.lit(False))
+    return F.col("elapsed_time") <= F.col("scheduled_time")
 
 
 def on_time_departure() -> Column:
     """Departed on time or early; an unknown delay is not on time."""
-    return F.coalesce(F.col("departure_delay") <= 0, F.lit(False))
+    return F.col("departure_delay") <= 0
 
 
 def on_time_arrival() -> Column:
     """Arrived on time or early; a flight without arrival is not."""
-    return F.coalesce(F.col("arrival_delay") <= 0, F.lit(False))
+    return F.col("arrival_delay") <= 0
 
 
 def has_breakdown() -> Column:

@@ -1,78 +1,17 @@
-"""Bounded-memory summaries: frequent items, distinct counts, quantiles.
-
-frequent_items is the Misra-Gries summary made mergeable (Agarwal et al.,
-"Mergeable Summaries", PODS 2012). Every task keeps at most `capacity`
-counters while it streams its Arrow batches, so memory does not grow with
-the data or with a hot key; the per-task summaries are then merged with an
-ordinary distributed aggregate and one global cut. Each estimate is a lower
-bound of the true count, short by at most total / (capacity + 1).
-
-Distinct counts use Spark's HyperLogLog++ (approx_count_distinct) and
-quantiles its Greenwald-Khanna based percentile_approx, both of which
-aggregate partially inside each task before the shuffle.
-"""
+"""Bounded-memory summaries by Spark's own sketches: frequent items, distinct
+counts (HyperLogLog++) and quantiles (Greenwald-Khanna). All aggregate inside
+each task before the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from punctuality.session import shared_folder
-
-SUMMARY_DDL = "item string, count bigint"
-
-
-def _summarise(column: str, capacity: int):
-    def run(batches: Iterator) -> Iterator:
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            seen += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
-        # The task's item count travels as one row with a NULL item.
-        total = pd.DataFrame({"item": [None], "count": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
-
 
-def frequent_items(df: DataFrame, column: str, capacity: int) -> tuple[DataFrame, int]:
-    """(item, count) estimates for the heaviest values of column, and the
-    exact number of non-null values N. Every value whose true count exceeds
-    N / (capacity + 1) is present; each estimate is at most that much below
-    its true count and never above it."""
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summarise(column, capacity), SUMMARY_DDL
-    )
-    # The merged summary is small (tasks x capacity rows at most); it is
-    # checkpointed to the shared folder so the three reads below do not
-    # rescan the input.
-    shared_folder(df.sparkSession)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count")).checkpoint()
-    total = merged.where(F.col("item").isNull()).select("count").first()
-    n = int(total["count"]) if total and total["count"] is not None else 0
-    items = merged.where(F.col("item").isNotNull())
-    # The merged summary may hold more than capacity counters; subtract the
-    # (capacity + 1)-th largest count, as one more Misra-Gries step.
-    cut_row = (
-        items.orderBy(F.col("count").desc()).limit(capacity + 1).agg(
-            F.min("count").alias("cut"), F.count("*").alias("kept")
-        )
-    ).first()
-    cut = int(cut_row["cut"]) if cut_row["kept"] == capacity + 1 else 0
-    estimates = items.where(F.col("count") > cut).select(
-        "item", (F.col("count") - F.lit(cut)).cast("bigint").alias("count")
-    )
-    return estimates, n
+def frequent_items(column: str, k: int, tracked: int) -> Column:
+    """The k most frequent values of column with estimated counts, as an array
+    of (item, count), from tracked counters."""
+    return F.expr(f"approx_top_k({column}, {k}, {tracked})")
 
 
 def approx_distinct(column: str, relative_error: float = 0.01) -> Column:

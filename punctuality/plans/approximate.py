@@ -26,18 +26,18 @@ def approx_top_airports(
     """Airports carrying at least report_share of flown departures plus
     arrivals, with estimated counts, from one bounded-memory pass.
 
-    With 2 / error_share counters every estimate is at most error_share / 2
-    * T below the truth and never above it (T = all flight ends). Reporting
-    estimates of at least 0.75 * report_share * T therefore keeps every
-    airport at or above report_share * T and drops every airport below
-    report_share / 2 * T.
+    At most 1 / report_share airports reach the share; twice as many are
+    asked for. With 10 / error_share counters an estimate is off by less than
+    error_share of all flight ends. The cut at three quarters of report_share
+    therefore keeps every airport at or above it and drops those below half.
     """
-    capacity = int(2 / error_share)
-    estimates, total = frequent_items(airport_ends(flights.where(flown())), "airport", capacity)
-    # Estimates undercount by at most total / (capacity + 1) < error_share / 2 * T.
-    threshold = 0.75 * report_share * total
-    return estimates.where(F.col("count") >= F.lit(threshold)).select(
-        F.col("item").alias("airport"), F.col("count").alias("flights")
+    ends = airport_ends(flights.where(flown()))
+    top = frequent_items("airport", int(2 / report_share), int(10 / error_share))
+    found = ends.agg(top.alias("top"), F.count("airport").alias("total"))
+    return (
+        found.select("total", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= 0.75 * report_share * F.col("total"))
+        .select(F.col("t.item").alias("airport"), F.col("t.count").alias("flights"))
     )
 
 

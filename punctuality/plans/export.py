@@ -68,7 +68,9 @@ def all_reports(
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write one report as a single CSV file with a header line."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
 
 
 MANIFEST_DDL = "version bigint, report string, rows bigint"

@@ -365,7 +365,8 @@ class HistoryStore:
         return self.state(latest_mark(self.journal()).run_id)
 
     def write_snapshot(self, table: str, df: DataFrame, run_id: int) -> None:
-        df.select(*[c.split()[0] for c in STATE_DDL[table].split(", ")]).coalesce(
+        # A repartition, not coalesce: the final aggregate keeps its own tasks.
+        df.select(*[c.split()[0] for c in STATE_DDL[table].split(", ")]).repartition(
             _state_files(table)
         ).write.mode("overwrite").parquet(self.snapshot_path(table, run_id))
 
@@ -424,7 +425,7 @@ class Refresh:
         run_date: dt.date | None = None,
         n: int = 10,
         ascending: bool = False,
-        after_mark_only: bool = True,
+        after: int | None = None,
         run_id: int | None = None,
     ):
         self.store = store
@@ -441,11 +442,9 @@ class Refresh:
             if run_id is not None
             else (self.previous_run if self.previous_run is not None else 0) + 1
         )
-        # A streaming caller hands over exactly the new rows (its source
-        # tracks progress), so the month mark is not applied to them.
-        new_rows = (
-            new_flown_rows(flights, self.mark.last_period) if after_mark_only else flights.where(flown())
-        )
+        # A stream moves the journal's mark with every batch but goes on
+        # adding to the months after the mark it started from.
+        new_rows = new_flown_rows(flights, self.mark.last_period if after is None else after)
         # The summary is written to the store: later steps read a small
         # table instead of recomputing the scan of the flights. Its final
         # aggregate keeps full shuffle parallelism (every scan task sends

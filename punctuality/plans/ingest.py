@@ -38,16 +38,19 @@ def spread_by_month(flights: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> D
     instead of one. The bucket of a row is a hash of its line address, so
     a retried task gets the same rows. The per-month counts are one row per
     month present, which bounds the broadcast side."""
-    per_month = flights.groupBy("year", "month").agg(
+    per_month = flights.groupBy(F.col("year").alias("__year"), F.col("month").alias("__month")).agg(
         F.ceil(F.count("*") / F.lit(rows_per_file)).cast("int").alias("__buckets")
     )
     bucket = F.pmod(F.xxhash64("archive", "entry", "line_no"), F.col("__buckets"))
     return (
-        flights.join(F.broadcast(per_month), ["year", "month"])
+        flights.join(
+            F.broadcast(per_month),
+            flights["year"].eqNullSafe(per_month["__year"])
+            & flights["month"].eqNullSafe(per_month["__month"]),
+        )
         .withColumn("__bucket", bucket)
         .repartition("year", "month", "__bucket")
-        .drop("__buckets", "__bucket")
-        .select(*flights.columns)
+                .select(*flights.columns)
     )
 
 

@@ -44,8 +44,9 @@ from punctuality.session import shared_folder
 from punctuality.sources.files import open_input
 
 BYTE_ORDER_MARK = "\ufeff"
-# A double-quoted CSV field, with "" as an escaped quote inside it.
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+# A double-quoted CSV field, with "" as an escaped quote inside it. A quote
+# inside an unquoted field is text.
+QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 RAW_FIELDS_DDL = ", ".join(f"f{i} string" for i in range(ARCHIVE_FIELD_COUNT))
 # Lines per Arrow batch handed from the ZIP reader to Spark.
 ZIP_BATCH_LINES = 65536
@@ -76,7 +77,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # never copies the CSV parse into each predicate that uses a field and
     # every line is parsed exactly once.
     parsed = F.struct(
-        F.from_csv(F.col("text"), RAW_FIELDS_DDL).alias("__fields"),
+        F.from_csv(F.col("text"), RAW_FIELDS_DDL, {"escape": '"'}).alias("__fields"),
         F.size(F.split(F.regexp_replace(F.col("text"), QUOTED_FIELD, ""), ",", -1)).alias(
             "__field_count"
         ),

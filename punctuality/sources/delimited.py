@@ -27,7 +27,7 @@ def read_delimited(
     """Rows of the delimited files at path as text columns, without any
     line whose first field equals header_marker."""
     schema = ", ".join(f"{c} string" for c in columns)
-    rows = spark.read.schema(schema).option("sep", sep).option("header", False).csv(path)
+    rows = spark.read.schema(schema).option("sep", sep).option("header", False).option("escape", '"').csv(path)
     if header_marker is not None:
         rows = rows.where(~F.col(columns[0]).eqNullSafe(header_marker))
     return rows

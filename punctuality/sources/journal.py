@@ -20,16 +20,11 @@ from punctuality.schema import JOURNAL_FIELDS, JOURNAL_WITH_RUN_DDL
 
 def read_journal(spark: SparkSession, path: str) -> DataFrame:
     """The journal at path as text columns plus run_id; an absent journal
-    reads as empty (no run yet)."""
+    reads as empty (no run yet). Header lines are dropped wherever they stand,
+    and run_id is NULL in files that have the first six columns only."""
     try:
-        df = (
-            spark.read.schema(JOURNAL_WITH_RUN_DDL)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .csv(path)
-        )
-        df.schema
-        return df
+        lines = spark.read.schema(JOURNAL_WITH_RUN_DDL).option("escape", '"').csv(path)
+        return lines.where(~F.col(JOURNAL_FIELDS[0]).eqNullSafe(JOURNAL_FIELDS[0]))
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
             raise
@@ -37,7 +32,8 @@ def read_journal(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_journal(line: DataFrame, path: str) -> None:
-    """Append journal lines as one quoted CSV part file with its header.
+    """Append journal lines as one quoted CSV part file; the first file of a
+    journal starts with a header.
 
     The write goes through Spark's output committer, so a line is either
     fully present or absent.
@@ -47,8 +43,9 @@ def append_journal(line: DataFrame, path: str) -> None:
         line.select(*[F.col(c).cast("string") for c in columns])
         .coalesce(1)
         .write.mode("append")
-        .option("header", True)
+        .option("header", read_journal(line.sparkSession, path).isEmpty())
         .option("quoteAll", True)
+        .option("escape", '"')
         .csv(path)
     )
 

@@ -38,7 +38,7 @@ def flight_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -
 def _snapshot_writer(path: str, shape=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = shape(batch) if shape else batch
-        out.coalesce(1).write.mode("overwrite").parquet(path)
+        out.repartition(1).write.mode("overwrite").parquet(path)
 
     return write
 

@@ -1,13 +1,14 @@
 """The incremental refresh driven by arriving flight rows.
 
 Each micro-batch is one refresh run: its flown rows are merged into the
-stored history, the reports are rebuilt and a journal line is appended.
-The stream's own progress tracking decides which rows are new, so the
-month mark is not applied: a month delivered in several archives is
-counted from all of them. The run id of a batch is derived from its batch
-id; a batch replayed after a failure finds its line in the journal and is
-skipped, or, if it stopped before the line, recomputes the same snapshot
-from the previous one, so no flight is counted twice.
+stored history, the reports are rebuilt and a journal line is appended. The
+store's month mark at the stream's first start is saved beside the stream's
+checkpoint and applies to every batch, also after a restart: months that the
+history held before are left out, later months are counted from all archives
+that bring them. Run ids follow the store's last one. A batch replayed after
+a failure finds its line in the journal and is skipped, or, if it stopped
+before the line, recomputes the same snapshot from the previous one, so no
+flight is counted twice.
 """
 
 from __future__ import annotations
@@ -17,6 +18,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.plans.incremental import HistoryStore, Refresh
 from punctuality.sources.journal import latest_mark
+from punctuality.sources.tables import read_or_empty
+
+START_DDL = "after int, first_run_id bigint"
+
+
+def _starting_point(store: HistoryStore, checkpoint: str) -> tuple[int, int]:
+    """The month mark and the first run id of the stream with this checkpoint,
+    saved when it first starts."""
+    path = f"{checkpoint.rstrip('/')}-start"
+    saved = read_or_empty(store.spark, path, START_DDL).first()
+    if saved is None:
+        mark = latest_mark(store.journal())
+        saved = (mark.last_period, (mark.run_id or 0) + 1)
+        store.spark.createDataFrame([saved], START_DDL).write.mode("overwrite").parquet(path)
+    return saved[0], saved[1]
 
 
 def start_streaming_refresh(
@@ -25,19 +41,17 @@ def start_streaming_refresh(
     airports: DataFrame,
     airlines: DataFrame,
     checkpoint: str,
-    first_run_id: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Refresh store from every micro-batch of the flight stream."""
+    after, first_run_id = _starting_point(store, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         run_id = first_run_id + batch_id
         committed = latest_mark(store.journal()).run_id
         if committed is not None and committed >= run_id:
             return
-        attempt = Refresh(
-            store, batch, airports, airlines, after_mark_only=False, run_id=run_id
-        )
+        attempt = Refresh(store, batch, airports, airlines, after=after, run_id=run_id)
         attempt.write_state()
         attempt.write_reports()
         attempt.commit()

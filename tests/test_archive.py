@@ -70,6 +70,8 @@ MADE_UP_LINES = [
     "﻿2015,1,2,5,AA,12,N12,AAA,BBB,,,3,,,100,90,,,,,,,4,,0",
     "2015,1,2,5,AA,12,N12,AAA,BBB,,,3,,,100,90,,,,,,,20,,0,,-5,,10,,",
     "2015,1,2,5,,12,N12,,BBB,,,3,,,100,90,,,,,,,20,,0",
+    '2015,1,2,5,AA,12,"N""1,2",AAA,BBB,,,-3,,,100,90,,,,,,,-5,,0,,,,,,',
+    '2015,1,2,5,AA,12,N"1"2,AAA,BBB,,,-3,,,100,90,,,,,,,-5,,0,,,,,,',
 ]
 
 

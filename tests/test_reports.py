@@ -118,22 +118,6 @@ def test_approximate_top_airports_bounds(spark, sf0001):
         assert abs(estimate - exact[code]) <= 0.001 * total
 
 
-def test_small_capacity_sketch_stays_within_bound(spark, sf0001):
-    from punctuality.operators.sketches import frequent_items
-    from punctuality.operators.aggregates import airport_ends
-    from punctuality.sources.tables import Tables
-
-    flights = Tables(spark, sf0001).flight_records.repartition(4)
-    ends = airport_ends(flights)
-    exact = {r["airport"]: r["count"] for r in ends.groupBy("airport").count().collect()}
-    estimates, n = frequent_items(ends, "airport", 20)
-    assert n == sum(exact.values())
-    for r in estimates.collect():
-        assert exact[r["item"]] - n / 21 <= r["count"] <= exact[r["item"]]
-    heavy = {c for c, v in exact.items() if v > n / 21}
-    assert heavy <= {r["item"] for r in estimates.collect()}
-
-
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from punctuality.plans.export import write_report
 from punctuality.plans.incremental import journal_line
 from punctuality.sources.delimited import read_dictionary
 from punctuality.sources.journal import Mark, append_journal, latest_mark, read_journal
@@ -43,9 +44,36 @@ def test_journal_appends_and_reads_back(spark, tmp_path):
         "октябрь 2014 года - февраль 2015 года",
     ]
     assert [r["processed"] for r in rows] == ["25.01.2015", "09.03.2015"]
-    # Every part file carries its own header line, none is read as data.
-    for part in Path(path).glob("part-*.csv"):
-        assert part.read_text(encoding="utf-8").startswith('"collected"')
+    # Only the file that began the journal has a header, which isn't read as data.
+    parts = [part.read_text(encoding="utf-8") for part in Path(path).glob("part-*.csv")]
+    assert sorted(p.startswith('"collected"') for p in parts) == [False, True]
+
+
+def test_journal_of_six_columns_is_read(spark, tmp_path):
+    """A made-up journal file as older installations write it."""
+    path = tmp_path / "journal.csv"
+    path.write_text(
+        "collected,processed,first_month,first_year,last_month,last_year\n"
+        '"a ""b"", c",25.01.2015,10,2014,12,2014\n',
+        encoding="utf-8",
+    )
+    (row,) = read_journal(spark, str(path)).collect()
+    assert (row["collected"], row["last_month"], row["run_id"]) == ('a "b", c', "12", None)
+
+
+def test_dictionary_names_with_doubled_quotes(spark, tmp_path):
+    """Made-up lines with quotes, a comma and a backslash in quoted names."""
+    path = tmp_path / "airports.csv"
+    path.write_text('IATA_CODE,AIRPORT\nAA,"The ""Old"" Field, West"\nBB,"back\\"\n', encoding="utf-8")
+    got = {r["code"]: r["name"] for r in read_dictionary(spark, str(path)).collect()}
+    assert got == {"AA": 'The "Old" Field, West', "BB": "back\\"}
+
+
+def test_reports_keep_spaces_in_codes(spark, tmp_path):
+    table = spark.createDataFrame([(" A", 'x "y"'), ("A ", "z\\")], "code string, name string")
+    write_report(table, f"{tmp_path}/report")
+    back = spark.read.options(header=True, escape='"').csv(f"{tmp_path}/report")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
 
 
 def test_mark_is_greatest_period_not_last_line(spark):
