@@ -8,6 +8,7 @@ from pathlib import Path
 import pandas as pd
 
 from punctuality.__main__ import main
+from punctuality.sources.journal import read_journal
 
 
 def test_report_to_csv(spark, sf0001, tmp_path):
@@ -32,7 +33,7 @@ def test_ingest_then_refresh(spark, sf0001, tmp_path):
     args = ["refresh", "--tables", sf0001, "--flights", f"{ingested}/flights", "--store", store]
     assert main(args, spark) == 0
     assert main(args, spark) == 0
-    journal = spark.read.option("header", True).csv(f"{store}/journal")
+    journal = read_journal(spark, f"{store}/journal")
     assert journal.count() == 2
     assert journal.select("last_year", "last_month").distinct().count() == 1
 
