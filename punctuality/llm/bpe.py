@@ -65,7 +65,7 @@ def slice_starts(text: str) -> np.ndarray:
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     kind = code_point_classes()[points]
     white = kind == WHITE
-    at = np.arange(len(points))
+    at = np.arange(len(points), dtype=np.int32)
     reset = np.concatenate([[True], kind[1:] != kind[:-1]])
     run_start = np.maximum.accumulate(np.where(reset, at, 0))
 

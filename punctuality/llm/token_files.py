@@ -13,17 +13,23 @@ import json
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctuality.llm.bpe import slices
+from punctuality.llm.bpe import slice_starts
 
 #: Distinct pieces of text that a worker remembers before it starts afresh.
 CACHE_PIECES = 400_000
+#: Characters of texts that are cut and looked up at once; a longer text is
+#: taken whole.
+GROUP_CHARS = 4 << 20
 TOKEN_COLUMNS = "doc_id long, n_tokens long, file_start long, ids array<int>"
 ENCODINGS = {
     "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "PARQUET_2_0"},
@@ -77,7 +83,10 @@ class Pieces(dict):
         return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(ALPHABET)
+        if piece.isascii() and piece.isprintable():
+            letters = piece.replace(" ", chr(ALPHABET[ord(" ")]))
+        else:
+            letters = piece.encode().decode("latin-1").translate(ALPHABET)
         found = array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
         if len(piece) <= 64:
             if len(self) >= self.limit:
@@ -85,8 +94,40 @@ class Pieces(dict):
             self[piece] = found
         return found
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, slices(text))) if self.separable else self.whole(text)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        if not self.separable:
+            return list(map(self.whole, texts))
+        groups = (np.cumsum([len(t) for t in texts], dtype=np.int64) // GROUP_CHARS).tolist()
+        together = groupby(zip(groups, texts), key=itemgetter(0))
+        return [ids for _, group in together for ids in self._encode_group([t for _, t in group])]
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        """Arrow finds the distinct slices of all texts, which are looked up
+        once, and puts their ids back in place."""
+        data = [t.encode() for t in texts]
+        at = np.cumsum([0, *map(len, data)], dtype=np.int64)
+        starts = [byte_starts(t) + a for t, a in zip(texts, at)]
+        ends = np.cumsum([0, *map(len, starts)])
+        offsets = pa.py_buffer(np.concatenate([*starts, at[-1:]]))
+        buffers = [None, offsets, pa.py_buffer(b"".join(data))]
+        cut = pa.Array.from_buffers(pa.large_string(), int(ends[-1]), buffers).dictionary_encode()
+        distinct = cut.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = pa.array([self[piece] for piece in distinct], pa.large_binary())
+        placed = known.take(cut.indices)
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(placed).to_numpy())])[ends].tolist()
+        ids = memoryview(placed.buffers()[2] or b"")
+        return (bytes(ids[a:b]) for a, b in zip(bounds, bounds[1:]))
+
+
+def byte_starts(text: str) -> np.ndarray:
+    """UTF-8 offsets at which the slices of a text start."""
+    starts = slice_starts(text)
+    if text.isascii():
+        return starts
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    widths = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
+    return (np.cumsum(widths) - widths)[starts]
 
 
 def write_token_files(
@@ -115,7 +156,7 @@ def write_token_files(
         start = 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            found = [(pieces.encode(t) if t else b"") + ending for t in texts]
+            found = [ids + ending for ids in pieces.encode([t or "" for t in texts])]
             sizes = np.fromiter((len(x) // 4 for x in found), np.int64, len(found))
             bounds = np.concatenate([[0], np.cumsum(sizes)])
             ids = pa.ListArray.from_arrays(
