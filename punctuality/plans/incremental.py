@@ -50,9 +50,9 @@ from punctuality.functions.predicates import (
 from punctuality.operators.aggregates import cause_totals, causes_long, merge_counts
 from punctuality.plans import reports
 from punctuality.schema import CAUSES, STATE_DDL, STATE_KEYS
-from punctuality.sources.files import remove_folder
+from punctuality.session import shared_folder
 from punctuality.sources.journal import Mark, append_journal, latest_mark, read_journal
-from punctuality.sources.tables import read_or_empty
+from punctuality.sources.tables import read_or_empty, read_parquet
 
 STATE_TABLES = list(STATE_DDL)
 REPORT_NAMES = [
@@ -344,8 +344,10 @@ class HistoryStore:
     def snapshot_path(self, table: str, run_id: int) -> str:
         return f"{self.root}/state/{table}/run_id={run_id}"
 
-    def summary_path(self, run_id: int) -> str:
-        return f"{self.root}/staging/run_id={run_id}"
+    @property
+    def import_path(self) -> str:
+        """Present if history was imported without any journal line."""
+        return f"{self.root}/imported"
 
     def report_path(self, report: str, run_id: int) -> str:
         return f"{self.root}/reports/run_id={run_id}/{report}"
@@ -354,15 +356,24 @@ class HistoryStore:
         return read_journal(self.spark, self.journal_path)
 
     def snapshot(self, table: str, run_id: int | None) -> DataFrame:
+        """A run's table; empty before the first run. A snapshot that is
+        missing is an error, not an empty history."""
         if run_id is None:
             return self.spark.createDataFrame([], STATE_DDL[table])
-        return read_or_empty(self.spark, self.snapshot_path(table, run_id), STATE_DDL[table])
+        return read_parquet(self.spark, self.snapshot_path(table, run_id), STATE_DDL[table])
 
     def state(self, run_id: int | None) -> dict[str, DataFrame]:
         return {t: self.snapshot(t, run_id) for t in STATE_TABLES}
 
     def committed_state(self) -> dict[str, DataFrame]:
-        return self.state(latest_mark(self.journal()).run_id)
+        return self.state(self.committed_run(latest_mark(self.journal())))
+
+    def committed_run(self, mark: Mark) -> int | None:
+        """The run whose snapshot holds the history up to the mark."""
+        if mark.run_id is not None:
+            return mark.run_id
+        imported = read_or_empty(self.spark, self.import_path, "run_id bigint").first()
+        return None if imported is None else imported["run_id"]
 
     def write_snapshot(self, table: str, df: DataFrame, run_id: int) -> None:
         # A repartition, not coalesce: the final aggregate keeps its own tasks.
@@ -392,12 +403,17 @@ def import_legacy_history(
 ) -> None:
     """Convert an older installation's journal and history into snapshot 0
     of this store. The journal lines are copied with run_id 0 last, so the
-    import commits only once all six tables are written."""
+    import commits only once all six tables are written. Without any line a
+    marker commits it."""
     compacted = compact_legacy_history(legacy)
     _run_together(
         [lambda t=table: store.write_snapshot(t, compacted[t], 0) for table in compacted]
     )
-    append_journal(journal.select(*journal.columns[:6], F.lit(0).alias("run_id")), store.journal_path)
+    run_id = F.lit(0).cast("bigint").alias("run_id")
+    if journal.isEmpty():
+        store.spark.range(1).select(run_id).write.mode("overwrite").parquet(store.import_path)
+    else:
+        append_journal(journal.select(*journal.columns[:6], run_id), store.journal_path)
 
 
 # ------------------------------------------------------------ the refresh
@@ -436,7 +452,7 @@ class Refresh:
         self.n = n
         self.ascending = ascending
         self.mark = latest_mark(store.journal())
-        self.previous_run = self.mark.run_id
+        self.previous_run = store.committed_run(self.mark)
         self.run_id = (
             run_id
             if run_id is not None
@@ -445,15 +461,10 @@ class Refresh:
         # A stream moves the journal's mark with every batch but goes on
         # adding to the months after the mark it started from.
         new_rows = new_flown_rows(flights, self.mark.last_period if after is None else after)
-        # The summary is written to the store: later steps read a small
-        # table instead of recomputing the scan of the flights. Its final
-        # aggregate keeps full shuffle parallelism (every scan task sends
-        # its partial rows); adaptive execution merges the small output
-        # partitions, which also keeps the number of files down.
-        summary = flight_summary(new_rows)
-        path = store.summary_path(self.run_id)
-        summary.write.mode("overwrite").parquet(path)
-        self.summary = self.spark.read.parquet(path)
+        # Later steps read the checkpointed summary, a small table, instead
+        # of scanning the flights again.
+        shared_folder(self.spark)
+        self.summary = flight_summary(new_rows).checkpoint()
         totals = self.summary.agg(
             F.sum("rows").alias("rows"),
             F.min("first_period").alias("first"),
@@ -467,13 +478,18 @@ class Refresh:
     def has_new_rows(self) -> bool:
         return self.new_rows > 0
 
+    @property
+    def changes_state(self) -> bool:
+        """A first run stores its state even if no flight was flown."""
+        return self.has_new_rows or self.previous_run is None
+
     def merged_state(self) -> dict[str, DataFrame]:
         stored = self.store.state(self.previous_run)
         new = partials_from_summary(self.summary)
         return {t: merge_state(stored[t], new[t], t) for t in STATE_TABLES}
 
     def write_state(self, tables: list[str] | None = None) -> None:
-        if not self.has_new_rows:
+        if not self.changes_state:
             return
         merged = self.merged_state()
         _run_together(
@@ -486,7 +502,7 @@ class Refresh:
     @property
     def committed_run(self) -> int | None:
         """The snapshot this run's journal line points at."""
-        return self.run_id if self.has_new_rows else self.previous_run
+        return self.run_id if self.changes_state else self.previous_run
 
     def write_reports(self) -> dict[str, DataFrame]:
         state = self.store.state(self.committed_run)
@@ -511,11 +527,6 @@ class Refresh:
             append_journal(line, self.store.journal_path)
         return line
 
-    def remove_summary(self) -> None:
-        """Delete the flight summary this attempt wrote; call after commit,
-        when state and reports no longer read it."""
-        remove_folder(self.store.summary_path(self.run_id))
-
 
 def refresh(
     store: HistoryStore,
@@ -534,8 +545,7 @@ def refresh(
     attempt.write_state()
     written = attempt.write_reports() if with_reports else {}
     line = attempt.commit()
-    attempt.remove_summary()
-    return RefreshResult(attempt.committed_run or 0, attempt.mark, attempt.new_rows, line, written)
+    return RefreshResult(attempt.committed_run, attempt.mark, attempt.new_rows, line, written)
 
 
 def state_total(df: DataFrame, column: str) -> int:
@@ -584,7 +594,7 @@ def consistency_check(store: HistoryStore, result: RefreshResult) -> DataFrame:
     predecessor: the airport total must have grown by exactly two per new
     flight. One row per table with its stored row count and totals."""
     spark = store.spark
-    previous = store.state(result.mark.run_id)
+    previous = store.state(store.committed_run(result.mark))
     current = store.state(result.run_id)
     rows = []
     for table in STATE_TABLES:

@@ -2,20 +2,21 @@
 
 Accepted lines are stored as Parquet partitioned by year and month, so a
 refresh that adds months after its mark reads only those months' folders.
-Rejected lines go to a quarantine table with their reason. Both outputs
-come from one classification of the lines, which is written once to the
-output folder so that the two writes do not parse the archives twice.
+Rejected lines go to a quarantine table with their reason. Each ingest adds
+the archives that are new.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.schema import INGESTED_FLIGHT_COLUMNS, ddl
+from punctuality.session import shared_folder
 from punctuality.sources import archive
+from punctuality.sources.tables import read_or_empty
 
 QUARANTINE_DDL = "archive string, entry string, line_no bigint, line string, reason string"
 
@@ -50,44 +51,68 @@ def spread_by_month(flights: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> D
         )
         .withColumn("__bucket", bucket)
         .repartition("year", "month", "__bucket")
-                .select(*flights.columns)
+        .select(*flights.columns)
     )
 
 
 def ingest_lines(lines: DataFrame, out: str, rows_per_file: int = ROWS_PER_FILE) -> IngestResult:
-    """Classify archive lines and store accepted flights under
-    <out>/flights (partitioned by year, month) and rejected lines under
-    <out>/quarantine. Rerunning into the same folder replaces the stored
-    months and quarantine rather than appending to them."""
-    spark = lines.sparkSession
-    classified = archive.classify_lines(lines).where(F.col("kind").isin("accepted", "rejected"))
-    staged = f"{out}/classified"
-    kept = classified.select(
-        *archive.INGEST_COLUMNS
-    )
-    kept.write.mode("overwrite").parquet(staged)
-    stored = spark.read.parquet(staged)
+    """Classify the lines of archives that <out> does not hold yet and add
+    accepted flights to <out>/flights (by run, year and month) and rejected
+    lines to <out>/quarantine. An archive is known by its name.
 
+    Every run writes folders of its own and then lists its archives, which
+    commits it: readers never see a run that stopped before, and the next
+    one replaces it. One ingest at a time may write to a folder."""
+    spark = lines.sparkSession
     flights_path, quarantine_path = f"{out}/flights", f"{out}/quarantine"
+    known = ingested_archives(spark, flights_path)
+    run = (known.agg(F.max("run")).first()[0] or 0) + 1
+    new = lines.join(known.select("archive"), "archive", "left_anti").select(*lines.columns)
+    # Checkpointed, so that the archives are parsed once for all outputs.
+    shared_folder(spark)
+    stored = archive.classify_lines(new).select(*archive.INGEST_COLUMNS).checkpoint()
+
     spread_by_month(archive.accepted_flights(stored), rows_per_file).write.mode(
         "overwrite"
-    ).partitionBy("year", "month").parquet(flights_path)
-    archive.rejected_lines(stored).write.mode("overwrite").parquet(quarantine_path)
+    ).partitionBy("year", "month").parquet(f"{flights_path}/run={run}")
+    archive.rejected_lines(stored).write.mode("overwrite").parquet(f"{quarantine_path}/run={run}")
+    names = stored.select("archive").distinct().withColumn("run", F.lit(run))
+    names.write.mode("append").parquet(_archives_path(flights_path))
     return IngestResult(
         read_ingested_flights(spark, flights_path),
-        spark.read.schema(QUARANTINE_DDL).parquet(quarantine_path),
+        _committed_runs(spark, quarantine_path, QUARANTINE_DDL, ingested_archives(spark, flights_path)),
     )
 
 
-def read_ingested_flights(spark, path: str) -> DataFrame:
-    """Flights stored by ingest, with columns in their declared order."""
-    names = [name for name, _ in INGESTED_FLIGHT_COLUMNS]
-    return spark.read.schema(ddl(INGESTED_FLIGHT_COLUMNS)).parquet(path).select(*names)
+def _archives_path(flights_path: str) -> str:
+    return f"{flights_path.rstrip('/')}-archives"
 
 
-def ingest_zip_archives(spark, archives: str, out: str, whole_files: bool = False) -> IngestResult:
-    """Ingest every *.zip archive under the archives folder: read their
-    entries as lines (entries spread over tasks, or one task per archive
-    with whole_files) and store them as ingest_lines does."""
-    return ingest_lines(archive.read_zip_archives(spark, archives, whole_files), out)
+def ingested_archives(spark: SparkSession, flights_path: str) -> DataFrame:
+    """(archive, run) for every archive in a flight table stored by ingest."""
+    return read_or_empty(spark, _archives_path(flights_path), "archive string, run int")
 
+
+def _committed_runs(spark: SparkSession, path: str, schema: str, archives: DataFrame) -> DataFrame:
+    """The rows of committed runs; of all files if path has no runs, as when
+    a stream wrote it."""
+    runs = [row["run"] for row in archives.select("run").distinct().collect()]
+    folders = [f"{path.rstrip('/')}/run={run}" for run in sorted(runs)] or [path]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("run")
+
+
+def read_ingested_flights(spark: SparkSession, path: str) -> DataFrame:
+    """Flights stored by ingest, with columns in their declared order."""
+    names = [name for name, _ in INGESTED_FLIGHT_COLUMNS]
+    archives = ingested_archives(spark, path)
+    return _committed_runs(spark, path, ddl(INGESTED_FLIGHT_COLUMNS), archives).select(*names)
+
+
+def ingest_zip_archives(
+    spark: SparkSession, archives: str, out: str, whole_files: bool = False
+) -> IngestResult:
+    """Ingest the *.zip archives under the archives folder that <out> does not
+    hold yet: read their entries as lines (entries spread over tasks, or one
+    task per archive with whole_files) and store them as ingest_lines does."""
+    known = ingested_archives(spark, f"{out}/flights")
+    return ingest_lines(archive.read_zip_archives(spark, archives, whole_files, known), out)

@@ -265,29 +265,39 @@ def _whole_file_lines(batches: Iterator) -> Iterator:
                         yield from _line_batches(bundle, info.filename, os.path.basename(path), stamp)
 
 
-def _archive_files(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The *.zip files under folder, at any depth; file contents are read
-    only when the content column is selected."""
-    return (
+def _archive_files(
+    spark: SparkSession, folder: str, known: DataFrame | None, *columns: str
+) -> DataFrame:
+    """The *.zip files under folder, at any depth, without those whose names
+    are in known (archive); file contents are read only when the content
+    column is selected."""
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(*columns)
     )
+    if known is not None:
+        names = known.select(F.col("archive").alias("__known"))
+        name = F.substring_index("path", "/", -1)
+        files = files.join(names, name == F.col("__known"), "left_anti")
+    return files.select(*columns)
 
 
-def zip_entries(spark: SparkSession, folder: str) -> DataFrame:
+def zip_entries(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
     """(path, archive, entry, loaded_at) for every file entry of every *.zip
     archive under folder. Only the archives' central directories are read;
     the file listing itself never loads file contents."""
-    files = _archive_files(spark, folder, "path", "modificationTime")
+    files = _archive_files(spark, folder, known, "path", "modificationTime")
     return files.mapInArrow(_zip_entries, ZIP_ENTRY_DDL)
 
 
-def read_zip_archives(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
+def read_zip_archives(
+    spark: SparkSession, folder: str, whole_files: bool = False, known: DataFrame | None = None
+) -> DataFrame:
     """Raw lines of every *.zip archive under folder, whatever the entries
-    are called. loaded_at is the archive file's modification time.
+    are called. loaded_at is the archive file's modification time. Archives
+    whose names are in known (archive) are not opened.
 
     Work is spread per entry, not per archive: the entries are listed
     first and range-partitioned so that each task streams its own entries
@@ -303,12 +313,12 @@ def read_zip_archives(spark: SparkSession, folder: str, whole_files: bool = Fals
     value instead: one task per archive, archives up to 2 GB.
     """
     if whole_files:
-        files = _archive_files(spark, folder, "path", "modificationTime", "content")
+        files = _archive_files(spark, folder, known, "path", "modificationTime", "content")
         return files.mapInArrow(_whole_file_lines, ARCHIVE_LINE_DDL)
     # The listing (one row per entry) is checkpointed to the shared folder,
     # so the archives' directories are read once for sizing and reading.
     shared_folder(spark)
-    entries = zip_entries(spark, folder).checkpoint()
+    entries = zip_entries(spark, folder, known).checkpoint()
     # An explicit number of range partitions keeps adaptive execution from
     # folding the tiny listing into one partition, which would serialise
     # all decompression; up to four tasks per core keeps many small

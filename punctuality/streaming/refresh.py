@@ -55,7 +55,6 @@ def start_streaming_refresh(
         attempt.write_state()
         attempt.write_reports()
         attempt.commit()
-        attempt.remove_summary()
 
     writer = flights.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

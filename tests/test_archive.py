@@ -122,12 +122,30 @@ def test_ingest_writes_partitioned_flights_and_quarantine(spark, sf0001, scratch
 
     lines = Tables(spark, sf0001).archive_lines
     stored = ingest_lines(lines, scratch)
-    assert {p.name.split("=")[0] for p in Path(scratch, "flights").iterdir() if p.is_dir()} == {"year"}
+    assert {p.name.split("=")[0] for p in Path(scratch, "flights", "run=1").iterdir() if p.is_dir()} == {"year"}
     classified = archive.classify_lines(lines)
     assert stored.flights.count() == classified.where("kind = 'accepted'").count()
     assert stored.rejects.count() == classified.where("kind = 'rejected'").count()
 
 
+def test_ingest_adds_new_archives_only(spark, tmp_path):
+    # Made-up archives with characters that a URI would escape.
+    from punctuality.plans.ingest import ingest_zip_archives, read_ingested_flights
+
+    inbox, out = tmp_path / "in box", str(tmp_path / "out")
+    inbox.mkdir()
+    good = "2015,1,2,5,AA,{},N12,AAA,BBB,,,3,,,100,90,,,,,,,4,,0\n"
+    for number, name in enumerate(["a b.zip", "50%20.zip", "c#1.zip"]):
+        with zipfile.ZipFile(inbox / name, "w") as bundle:
+            bundle.writestr("part.csv", good.format(number) + "broken\n")
+        for _ in range(2):
+            stored = ingest_zip_archives(spark, str(inbox), out)
+            assert stored.rejects.count() == number + 1
+            flights = read_ingested_flights(spark, f"{out}/flights")
+            got = sorted(r.flight_number for r in flights.collect())
+            assert got == list(range(number + 1))
+
+
 def test_zip_round_trip(spark, sf0001, tmp_path):
     raw = pd.read_parquet(f"{sf0001}/archive_lines.parquet")
     folder = tmp_path / "archives"
@@ -199,7 +217,7 @@ def test_large_month_is_written_by_several_tasks(spark, sf0001, scratch):
     finally:
         spark.conf.set(key_conf, before)
     for (year, month), rows in per_month.items():
-        folder = Path(scratch, "flights", f"year={year}", f"month={month}")
+        folder = Path(scratch, "flights", "run=1", f"year={year}", f"month={month}")
         files = [p for p in folder.iterdir() if p.name.endswith(".parquet")]
         buckets = -(-rows // rows_per_file)
         assert 1 <= len(files) <= buckets

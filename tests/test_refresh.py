@@ -8,6 +8,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from punctuality import jobs
@@ -44,9 +45,32 @@ def test_first_run_equals_one_shot_reports(spark, tables, scratch):
     flown = flights.where("cancelled <=> 1 = false").count()
     total = incremental.state_total(store.snapshot("airport_counts", result.run_id), "flights")
     assert total == 2 * flown
-    # The run's flight summary is removed once the journal line is written.
-    assert not Path(store.summary_path(result.run_id)).exists()
-    assert Path(store.snapshot_path("airport_counts", result.run_id)).exists()
+    assert {p.name for p in Path(store.root).iterdir()} == {"journal", "reports", "state"}
+
+
+def test_imported_history_without_journal_lines_is_kept(spark, tables, scratch):
+    store = _store(spark, scratch, "imported")
+    names = ["airport", "airline", "weekday", "carrier", "route", "cause"]
+    legacy = {f"{n}_history": getattr(tables, f"{n}_history") for n in names}
+    incremental.import_legacy_history(store, tables.run_journal.limit(0), legacy)
+    stored = tables.airport_history.agg(F.sum("flights")).first()[0]
+    flights = tables.flight_records.where(period() == 201601)
+    result = incremental.refresh(store, flights, tables.airports, tables.airlines, with_reports=False)
+    total = incremental.state_total(store.committed_state()["airport_counts"], "flights")
+    assert total == stored + 2 * result.new_rows
+
+
+def test_first_run_without_flown_flights_reports_five_causes(spark, tables, scratch):
+    store = _store(spark, scratch, "none")
+    nothing = tables.flight_records.where("cancelled = 1")
+    result = incremental.refresh(store, nothing, tables.airports, tables.airlines)
+    assert result.line is None
+    assert result.reports["delay_cause_counts"].count() == 5
+
+
+def test_missing_committed_snapshot_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        _store(spark, scratch, "lost").snapshot("airport_counts", 3)
 
 
 def test_month_by_month_equals_full_load(spark, tables, scratch):
