@@ -1,4 +1,5 @@
-"""Command line: run a report, ingest archives or refresh a history store.
+"""Command line: run a report, ingest archives, take over the history of an
+older installation or refresh a history store.
 
 Run it with python -m punctuality for a local session, or on a cluster
 with the package shipped as a zip:
@@ -8,7 +9,8 @@ with the package shipped as a zip:
     spark-submit --py-files punctuality.zip punctuality/__main__.py ingest \
         --archives /data/inbox --out /data/ingested
     spark-submit --py-files punctuality.zip punctuality/__main__.py refresh \
-        --tables /data/tables --flights /data/ingested/flights --store /data/punctuality
+        --airports /data/airports.csv --airlines /data/airlines.csv \
+        --flights /data/ingested/flights --store /data/punctuality
 
 The session comes from the environment; nothing here sets a master.
 """
@@ -24,6 +26,9 @@ from punctuality import jobs
 from punctuality.plans import incremental
 from punctuality.plans.export import presentable, write_report
 from punctuality.plans.ingest import ingest_zip_archives, read_ingested_flights
+from punctuality.schema import LEGACY_HISTORY_DDL
+from punctuality.sources.delimited import read_dictionary
+from punctuality.sources.journal import read_journal
 from punctuality.sources.tables import Tables
 
 REPORTS = [
@@ -65,18 +70,31 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     refresh = commands.add_parser("refresh", help="add new months to a history store")
-    refresh.add_argument("--tables", required=True, help="folder with the dictionaries")
+    refresh.add_argument("--tables", help="folder holding <table>.parquet")
+    refresh.add_argument("--airports", help="CSV dictionary (default: the one in --tables)")
+    refresh.add_argument("--airlines", help="CSV dictionary (default: the one in --tables)")
     refresh.add_argument(
         "--flights", help="ingested flight table (default: <tables>/flight_records.parquet)"
     )
     refresh.add_argument("--store", required=True, help="history store folder")
     refresh.add_argument("--top", type=int, default=10)
     refresh.add_argument("--ascending", action="store_true")
+    refresh.add_argument("--lang", choices=["en", "ru"], default="en", help="language of names")
+
+    old = commands.add_parser("import-history", help="start a store from an older installation")
+    old.add_argument("--tables", required=True, help="folder holding the six history tables")
+    old.add_argument("--journal", help="CSV run journal (default: run_journal in --tables)")
+    old.add_argument("--store", required=True, help="history store folder, without any run yet")
     return parser
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "refresh" and not (
+        args.tables or (args.flights and args.airports and args.airlines)
+    ):
+        parser.error("refresh needs --tables, or --flights, --airports and --airlines")
     spark = spark or SparkSession.builder.appName(f"punctuality-{args.command}").getOrCreate()
 
     if args.command == "report":
@@ -93,13 +111,23 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         flights = (
             read_ingested_flights(spark, args.flights) if args.flights else tables.flight_records
         )
+        airports = read_dictionary(spark, args.airports) if args.airports else tables.airports
+        airlines = read_dictionary(spark, args.airlines) if args.airlines else tables.airlines
         store = incremental.HistoryStore(spark, args.store)
         result = incremental.refresh(
-            store, flights, tables.airports, tables.airlines, n=args.top, ascending=args.ascending
+            store, flights, airports, airlines, n=args.top, ascending=args.ascending, lang=args.lang
         )
         if result.line is not None:
             result.line.show(truncate=False)
         print(f"run {result.run_id}: {result.new_rows} new flown rows")
+    elif args.command == "import-history":
+        tables = Tables(spark, args.tables)
+        store = incremental.HistoryStore(spark, args.store)
+        if not store.journal().isEmpty():
+            parser.error(f"{args.store} already has runs")
+        journal = read_journal(spark, args.journal) if args.journal else tables.run_journal
+        legacy = {name: getattr(tables, name) for name in LEGACY_HISTORY_DDL}
+        incremental.import_legacy_history(store, journal, legacy)
     return 0
 
 

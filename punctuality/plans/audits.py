@@ -47,8 +47,8 @@ def unknown_codes(flights: DataFrame, airports: DataFrame, airlines: DataFrame)
     """Per (role, code) absent from its dictionary: uses and month range.
 
     One pass over the flights: each flown row yields its carrier and both
-    airport ends as (role, code) uses, which are anti-joined at once with
-    the listed codes of both dictionaries (small, so broadcast)."""
+    airport ends as (role, code) uses. They are counted first, so that only
+    one row per code meets the dictionaries."""
     uses = flights.where(flown()).select(
         period().alias("period"),
         F.explode(
@@ -64,14 +64,14 @@ def unknown_codes(flights: DataFrame, airports: DataFrame, airlines: DataFrame)
         .unionByName(airlines.select(F.lit("airline").alias("__role"), F.col("code").alias("__code")))
         .distinct()
     )
-    unknown = uses.join(
-        listed, (F.col("role") == F.col("__role")) & (F.col("code") == F.col("__code")), "left_anti"
-    )
-    return unknown.groupBy("role", "code").agg(
+    counted = uses.groupBy("role", "code").agg(
         F.count("*").cast("bigint").alias("occurrences"),
         F.min("period").cast("int").alias("first_period"),
         F.max("period").cast("int").alias("last_period"),
     )
+    return counted.join(
+        listed, (F.col("role") == F.col("__role")) & (F.col("code") == F.col("__code")), "left_anti"
+    )
 
 
 # Fields each report needs; a flown row lacking any of them is left out.

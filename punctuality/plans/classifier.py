@@ -39,10 +39,12 @@ def usable_flights(flights: DataFrame) -> DataFrame:
 
 
 def late_arrival_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep")
-        for c in CATEGORICAL + CYCLIC
-    ]
+    # One indexer for all columns counts their values in one pass.
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL + CYCLIC,
+        outputCols=[f"{c}_index" for c in CATEGORICAL + CYCLIC],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in CATEGORICAL + CYCLIC],
         outputCols=[f"{c}_vector" for c in CATEGORICAL + CYCLIC],
@@ -52,7 +54,7 @@ def late_arrival_pipeline() -> Pipeline:
         inputCols=NUMERIC + [f"{c}_vector" for c in CATEGORICAL + CYCLIC], outputCol="features"
     )
     model = LogisticRegression(maxIter=50, regParam=0.001, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def late_arrival_classifier(

@@ -443,6 +443,7 @@ class Refresh:
         ascending: bool = False,
         after: int | None = None,
         run_id: int | None = None,
+        lang: str = "en",
     ):
         self.store = store
         self.spark = store.spark
@@ -451,6 +452,7 @@ class Refresh:
         self.run_date = run_date
         self.n = n
         self.ascending = ascending
+        self.lang = lang
         self.mark = latest_mark(store.journal())
         self.previous_run = store.committed_run(self.mark)
         self.run_id = (
@@ -506,7 +508,9 @@ class Refresh:
 
     def write_reports(self) -> dict[str, DataFrame]:
         state = self.store.state(self.committed_run)
-        built = reports_from_state(state, self.airports, self.airlines, self.n, self.ascending)
+        built = reports_from_state(
+            state, self.airports, self.airlines, self.n, self.ascending, self.lang
+        )
 
         def write(name: str) -> None:
             built[name].coalesce(1).write.mode("overwrite").parquet(
@@ -537,11 +541,12 @@ def refresh(
     n: int = 10,
     ascending: bool = False,
     with_reports: bool = True,
+    lang: str = "en",
 ) -> RefreshResult:
     """Run a whole refresh: summarise, store history, write reports (unless
     with_reports is False, as in a backfill), then commit the journal
     line."""
-    attempt = Refresh(store, flights, airports, airlines, run_date, n, ascending)
+    attempt = Refresh(store, flights, airports, airlines, run_date, n, ascending, lang=lang)
     attempt.write_state()
     written = attempt.write_reports() if with_reports else {}
     line = attempt.commit()

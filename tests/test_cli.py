@@ -38,6 +38,27 @@ def test_ingest_then_refresh(spark, sf0001, tmp_path):
     assert journal.select("last_year", "last_month").distinct().count() == 1
 
 
+def test_archives_and_csv_dictionaries_to_reports(spark, sf0001, tmp_path):
+    # A made-up flight after the imported months, between made-up airports.
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    with zipfile.ZipFile(inbox / "new.zip", "w") as bundle:
+        bundle.writestr("part.csv", "2016,1,2,5,Q1,12,N12,Q2,Q3,,,-3,,,100,90,,,,,,,-4,,0\n")
+    (tmp_path / "airports.csv").write_text('IATA_CODE,AIRPORT\nQ2,"First, made up"\nQ3,Second\n')
+    (tmp_path / "airlines.csv").write_text("IATA_CODE,AIRLINE\nQ1,Made up\n")
+    store, out = str(tmp_path / "store"), str(tmp_path / "out")
+    assert main(["import-history", "--tables", sf0001, "--store", store], spark) == 0
+    assert main(["ingest", "--archives", str(inbox), "--out", out], spark) == 0
+    dictionaries = [x for n in ("airports", "airlines") for x in (f"--{n}", str(tmp_path / f"{n}.csv"))]
+    args = ["refresh", "--flights", f"{out}/flights", "--store", store, "--lang", "ru", *dictionaries]
+    assert main(args, spark) == 0
+    routes = spark.read.parquet(f"{store}/reports/run_id=1/top_destinations_per_airport")
+    new = routes.where("origin = 'Q2'").first().asDict()
+    assert "First, made up" in new.values() and "Second" in new.values()
+    days = spark.read.parquet(f"{store}/reports/run_id=1/weekday_on_time_arrivals")
+    assert "пятница" in {str(v).lower() for row in days.collect() for v in row}
+
+
 def test_export_versions_commit_together(spark, sf0001, tmp_path):
     from punctuality.plans.export import export_reports, read_export
     from punctuality.sources.tables import Tables
