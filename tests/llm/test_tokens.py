@@ -77,3 +77,15 @@ def test_token_files_hold_the_library_ids_in_order(spark, folder, scratch, encod
     assert ("DELTA_BINARY_PACKED" in column.encodings) == (encoding == "delta")
     ids = [i for p in parts for i in p.read(["doc_id"])["doc_id"].to_pylist()]
     assert ids == sorted(ids)
+
+
+def test_texts_cut_together_get_the_ids_of_each_alone(folder, monkeypatch):
+    # Made-up texts whose ends would join with the next one's start.
+    texts = ["", "it's  ", " a\t ", "日本 \U0001f600x'", "s", "  ", "", "<|endoftext|>\x00", "é" * 90]
+    definition = token_files.read_text(f"{folder}/byte_bpe_50k.json")
+    pieces = token_files.Pieces(definition)
+    alone = [pieces.whole(text) for text in texts]
+    assert pieces.separable
+    for size in (1, 7, 1 << 20):
+        monkeypatch.setattr(token_files, "GROUP_CHARS", size)
+        assert pieces.encode(texts) == alone
