@@ -527,6 +527,18 @@ def airport_on_time_departure_rates(spark: SparkSession, folder: str) -> DataFra
     return run(t.flight_records, t.airports)
 
 
+def route_on_time_departure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.rates import route_on_time_departure_rates as run
+
+    return run(_t(spark, folder).flight_records)
+
+
+def carrier_monthly_on_time_rates(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.rates import carrier_monthly_on_time_rates as run
+
+    return run(_t(spark, folder).flight_records)
+
+
 def carrier_delay_causes(spark: SparkSession, folder: str) -> DataFrame:
     from punctuality.plans.rates import carrier_delay_causes as run
 

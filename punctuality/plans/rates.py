@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctuality.functions.labels import percent_share
-from punctuality.functions.predicates import flown, has_breakdown, on_time_departure
+from punctuality.functions.predicates import (
+    flown,
+    has_breakdown,
+    on_time_departure,
+    on_time_duration,
+    period,
+)
 from punctuality.operators.aggregates import cause_sums, causes_long
 from punctuality.operators.dimensions import attach_name, one_name_per_code
 
@@ -61,3 +67,25 @@ def carrier_delay_causes(flights: DataFrame, airlines: DataFrame, lang: str = "e
     )
     named = attach_name(shares, one_name_per_code(airlines), "airline", "airline_name", lang)
     return named.select("airline", "airline_name", "cause", "flights", "minutes", "share")
+
+
+def route_on_time_departure_rates(flights: DataFrame) -> DataFrame:
+    """Per route, in its direction: flown flights with a known departure delay,
+    those that left on time or early, and their share from 0 to 1."""
+    known = flights.where(flown() & F.col("departure_delay").isNotNull())
+    counts = known.groupBy("origin", "dest").agg(
+        F.count("*").alias("flights"), F.count_if(on_time_departure()).alias("on_time_departures")
+    )
+    return counts.withColumn("on_time_share", F.col("on_time_departures") / F.col("flights"))
+
+
+def carrier_monthly_on_time_rates(flights: DataFrame) -> DataFrame:
+    """Per carrier and flight month: flown flights with both durations known,
+    those that took no longer than scheduled, and their share from 0 to 1."""
+    known = flights.where(
+        flown() & F.col("elapsed_time").isNotNull() & F.col("scheduled_time").isNotNull()
+    )
+    counts = known.groupBy("airline", period().cast("int").alias("period")).agg(
+        F.count("*").alias("flights"), F.count_if(on_time_duration()).alias("on_time_flights")
+    )
+    return counts.withColumn("on_time_share", F.col("on_time_flights") / F.col("flights"))
