@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from punctuality.llm import (
     bpe,
     chunks,
+    clusters,
+    infill,
     language,
     licenses,
     lines,
     mixing,
+    personal,
     simhash,
     token_files,
     urls,
@@ -178,3 +181,54 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding the five others with the highest inner
     product."""
     return vectors.top_products(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and squared distance from its centroid, the
+    distances summed over its cluster and over all, and a digest of the
+    centroid."""
+    assigned, found = clusters.cluster_vectors(read(spark, folder, "embeddings"))
+    numbers = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    total = found.agg(clusters.long_sum("inertia").alias("inertia"))
+    # One row per cluster.
+    known = found.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        total.scalar().alias("inertia"),
+        F.sha2(numbers, 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in every document, as kind:start:end in code
+    points, and how much of it has a pattern of its own."""
+    docs = read(spark, folder, "documents")
+    found = docs.select("doc_id", personal.personal_spans(F.col("text")).alias("spans"))
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal.BASE_KINDS),
+        F.sha2(listed(of_kind(*personal.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, where it was
+    cut, and digests of the rearranged text and of the text restored from it."""
+    found = infill.fill_in_middle(read(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
