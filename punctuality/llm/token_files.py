@@ -66,6 +66,8 @@ class Pieces(dict):
 
         super().__init__()
         self.limit = limit
+        # Workers know a definition by its address, which must not be reused.
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model

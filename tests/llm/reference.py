@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from math import log2
 
 import xxhash
 
@@ -76,3 +77,27 @@ def without_shared_lines(texts: dict[int, str], min_chars: int, min_documents: i
         doc: "\n".join(x for x in text.split("\n") if shared.get(key(x), doc) == doc)
         for doc, text in texts.items()
     }
+
+
+def code_length(words: dict[bytes, int], order: int, word: bytes) -> float:
+    """Bits of a word and its end by prediction by partial matching, learned
+    from counted words: escapes weigh as many counts as a context has
+    followers, and a byte unknown to every context costs eight bits more."""
+    followers: dict[bytes, Counter] = defaultdict(Counter)
+    for known, n in words.items():
+        data = b" " + known + b" "
+        for i in range(1, len(data)):
+            for start in range(max(0, i - order), i + 1):
+                followers[data[start:i]][data[i]] += n
+    data, bits = b" " + word + b" ", 0.0
+    for i in range(1, len(data)):
+        for start in range(max(0, i - order), i + 1):
+            seen = followers.get(data[start:i], Counter())
+            total = sum(seen.values()) + len(seen)
+            if data[i] in seen:
+                bits += log2(total / seen[data[i]])
+                break
+            bits += log2(total / len(seen)) if seen else 0.0
+        else:
+            bits += 8
+    return bits

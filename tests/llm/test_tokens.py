@@ -89,3 +89,15 @@ def test_texts_cut_together_get_the_ids_of_each_alone(folder, monkeypatch):
     for size in (1, 7, 1 << 20):
         monkeypatch.setattr(token_files, "GROUP_CHARS", size)
         assert pieces.encode(texts) == alone
+
+
+def test_tokenizers_used_in_turn_keep_their_ids(spark, folder, scratch):
+    from tokenizers import Tokenizer
+
+    docs = reference.documents(spark, ["some words", "another text"])
+    for turn, name in enumerate(["byte_bpe_50k.json", "word_bpe_49k.json"] * 3):
+        path, out = os.path.join(folder, name), f"{scratch}/{turn}"
+        library = Tokenizer.from_file(path)
+        token_files.write_token_files(docs, out, path, 2)
+        for row in token_files.read_token_files(spark, out).join(docs, "doc_id").collect():
+            assert row["ids"] == [*library.encode(row["text"], add_special_tokens=False).ids, 2]
