@@ -33,7 +33,7 @@ MONTH_NAMES_RU = [
 YEAR_WORD_RU = "года"
 
 # Shown instead of a name when a dictionary does not list a code.
-UNKNOWN_CODE_TEMPLATE = {"en": "Unknown code (%s)", "ru": "Ошибка: кода (%s) нет в справочнике"}
+UNKNOWN_CODE_TEMPLATE = {"en": "Unknown code (%s)", "ru": "Неизвестный код (%s)"}
 
 
 def _name_from_list(names: list[str], number: Column) -> Column:
@@ -75,12 +75,13 @@ def run_date_text(run_date: Column | None = None) -> Column:
 
 
 def share_basis_points(part: Column, total: Column) -> Column:
-    """|part| / total in basis points, rounded half up with integer
-    arithmetic; NULL unless total > 0."""
-    return F.when(
-        total > 0,
-        F.floor((F.abs(part) * 20000 + total) / (total * 2)).cast("bigint"),
-    )
+    """|part| / total in basis points, rounded half up with exact decimal
+    arithmetic for any pair of longs; NULL unless total > 0."""
+    whole, of = part.cast("decimal(20,0)"), total.cast("decimal(20,0)")
+    doubled = (F.abs(whole) * 20000 + of).cast("decimal(27,0)")
+    # Zero is made NULL before dividing, as both branches may be evaluated.
+    twice = F.nullif(F.greatest(of * 2, F.lit(0)), F.lit(0)).cast("decimal(22,0)")
+    return ((doubled - doubled % twice) / twice).try_cast("bigint")
 
 
 def percent_share(part: Column, total: Column) -> Column:

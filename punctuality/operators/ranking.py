@@ -62,3 +62,10 @@ def first_n_per_group(
     return df.withColumn("position", F.row_number().over(window).cast("int")).where(
         F.col("position") <= n
     )
+
+
+def in_one_part(df: DataFrame) -> DataFrame:
+    """df as one partition in its present order, for a single output file. The
+    rows are gathered by an exchange, so the steps before keep their tasks."""
+    numbered = df.withColumn("__row", F.monotonically_increasing_id())
+    return numbered.repartition(1).sortWithinPartitions("__row").drop("__row")

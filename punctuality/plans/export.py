@@ -14,37 +14,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctuality.operators.ranking import in_one_part
 from punctuality.plans import reports
 
-# Display headers of the report columns.
+# Display headers of the report columns by language; "report" heads the titles.
 HEADERS = {
-    "airport": "Airport",
-    "airport_name": "Airport name",
-    "airline": "Airline",
-    "airline_name": "Airline name",
-    "origin": "Origin",
-    "origin_name": "Origin name",
-    "dest": "Destination",
-    "dest_name": "Destination name",
-    "rank": "Rank",
-    "departures": "Departures",
-    "flights": "Flights",
-    "day_of_week": "Weekday number",
-    "day_name": "Weekday",
-    "cause": "Cause",
-    "minutes": "Minutes",
-    "share": "Share",
+    "en": {
+        "report": "Report",
+        "airport": "Airport",
+        "airport_name": "Airport name",
+        "airline": "Airline",
+        "airline_name": "Airline name",
+        "origin": "Origin",
+        "origin_name": "Origin name",
+        "dest": "Destination",
+        "dest_name": "Destination name",
+        "rank": "Rank",
+        "departures": "Departures",
+        "flights": "Flights",
+        "day_of_week": "Weekday number",
+        "day_name": "Weekday",
+        "cause": "Cause",
+        "minutes": "Minutes",
+        "share": "Share",
+    },
+    "ru": {
+        "report": "Отчёт",
+        "airport": "Аэропорт",
+        "airport_name": "Название аэропорта",
+        "airline": "Перевозчик",
+        "airline_name": "Название перевозчика",
+        "origin": "Вылет",
+        "origin_name": "Аэропорт вылета",
+        "dest": "Назначение",
+        "dest_name": "Аэропорт назначения",
+        "rank": "Место",
+        "departures": "Вылеты",
+        "flights": "Рейсы",
+        "day_of_week": "Номер дня недели",
+        "day_name": "День недели",
+        "cause": "Причина",
+        "minutes": "Минуты",
+        "share": "Доля",
+    },
 }
+# Quotes in names are doubled, as spreadsheets write and read them.
+CSV_OPTIONS = {"header": True, "escape": '"'}
 
 
-def presentable(report: str, df: DataFrame, n: int = 10, ascending: bool = False) -> DataFrame:
+def presentable(
+    report: str, df: DataFrame, n: int = 10, ascending: bool = False, lang: str = "en"
+) -> DataFrame:
     """The report with a leading title column and display headers."""
-    title = F.lit(reports.report_title(report, n, ascending)).alias("Report")
-    return df.select(title, *[F.col(c).alias(HEADERS.get(c, c)) for c in df.columns])
+    headers = HEADERS[lang]
+    title = F.lit(reports.report_title(report, n, ascending, lang)).alias(headers["report"])
+    return df.select(title, *[F.col(c).alias(headers.get(c, c)) for c in df.columns])
 
 
 def all_reports(
-    flights: DataFrame, airports: DataFrame, airlines: DataFrame, n: int = 10, ascending: bool = False
+    flights: DataFrame,
+    airports: DataFrame,
+    airlines: DataFrame,
+    n: int = 10,
+    ascending: bool = False,
+    lang: str = "en",
+    settings: dict[str, reports.ReportSettings] | None = None,
 ) -> dict[str, DataFrame]:
     """The seven reports from one pass over the flights.
 
@@ -63,16 +97,23 @@ def all_reports(
 
     shared_folder(flights.sparkSession)
     summary = flight_summary(flights.where(flown())).checkpoint()
-    return reports_from_state(partials_from_summary(summary), airports, airlines, n, ascending)
+    return reports_from_state(
+        partials_from_summary(summary), airports, airlines, n, ascending, lang, settings
+    )
 
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write one report as a single CSV file with a header line."""
-    df.coalesce(1).write.mode("overwrite").options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    in_one_part(df).write.mode("overwrite").options(
+        **CSV_OPTIONS, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A report as write_report wrote it, with text columns."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
+
+
 MANIFEST_DDL = "version bigint, report string, rows bigint"
 
 
@@ -95,7 +136,7 @@ def read_export(spark: SparkSession, out: str, report: str) -> DataFrame:
     if latest is None:
         raise FileNotFoundError(f"no committed export of {report} under {out}")
     path = f"{out.rstrip('/')}/version={latest}/{report}"
-    return spark.read.option("header", True).option("multiLine", True).csv(path)
+    return read_report(spark, path)
 
 
 def export_reports(
@@ -106,18 +147,34 @@ def export_reports(
     out: str,
     n: int = 10,
     ascending: bool = False,
+    lang: str = "en",
+    settings: dict[str, reports.ReportSettings] | None = None,
 ) -> DataFrame:
     """Write all seven reports as a new version under out and commit it;
     returns (report, rows) as committed, counted from the written files."""
     out = out.rstrip("/")
     previous = _manifest(spark, out).agg(F.max("version")).first()[0]
     version = (previous or 0) + 1
-    built = all_reports(flights, airports, airlines, n, ascending)
+    chosen = reports.all_settings(settings, n, ascending)
+    built = all_reports(flights, airports, airlines, lang=lang, settings=chosen)
+    return commit_export(spark, built, chosen, lang, out, version)
+
+
+def commit_export(
+    spark: SparkSession,
+    built: dict[str, DataFrame],
+    chosen: dict[str, reports.ReportSettings],
+    lang: str,
+    out: str,
+    version: int,
+) -> DataFrame:
+    """Write the reports and the manifest lines of a version."""
     counts = []
     for name, df in built.items():
         path = f"{out}/version={version}/{name}"
-        write_report(presentable(name, df, n, ascending), path)
-        written = spark.read.option("header", True).option("multiLine", True).csv(path)
+        shown = chosen[name]
+        write_report(presentable(name, df, shown.n, shown.ascending, lang), path)
+        written = read_report(spark, path)
         counts.append(written.select(F.lit(name).alias("report")).groupBy("report").count())
     result = counts[0]
     for part in counts[1:]:

@@ -22,6 +22,11 @@ reads; the next attempt recomputes run n+1 from snapshot n and overwrites
 it, so no flight is counted twice. A run with nothing new appends a line
 with the same range that points at the unchanged snapshot n.
 
+Each snapshot comes with a ledger of what its run added, per archive and
+month (schema.LEDGER_DDL). It tells a stream which batches are stored, keeps
+streams and batch runs from counting a month twice, and lets
+plans.corrections add late flights and take archives out again.
+
 History written by older installations (per-key counts, but one row per
 departure or per delayed flight for three tables) is converted once by
 import_legacy_history into snapshot 0.
@@ -48,23 +53,15 @@ from punctuality.functions.predicates import (
     period_at_or_before,
 )
 from punctuality.operators.aggregates import cause_totals, causes_long, merge_counts
+from punctuality.operators.ranking import in_one_part
 from punctuality.plans import reports
-from punctuality.schema import CAUSES, STATE_DDL, STATE_KEYS
+from punctuality.plans.reports import ReportSettings
+from punctuality.schema import CAUSES, LEDGER_DDL, STATE_DDL, STATE_KEYS
 from punctuality.session import shared_folder
 from punctuality.sources.journal import Mark, append_journal, latest_mark, read_journal
 from punctuality.sources.tables import read_or_empty, read_parquet
 
 STATE_TABLES = list(STATE_DDL)
-REPORT_NAMES = [
-    "top_airports",
-    "top_on_time_airlines",
-    "top_airlines_per_airport",
-    "top_destinations_per_airport",
-    "weekday_on_time_arrivals",
-    "delay_cause_counts",
-    "delay_cause_shares",
-]
-
 
 # ------------------------------------------------------------ state algebra
 
@@ -218,25 +215,27 @@ def reports_from_state(
     n: int = 10,
     ascending: bool = False,
     lang: str = "en",
+    settings: dict[str, ReportSettings] | None = None,
 ) -> dict[str, DataFrame]:
-    """The seven reports built from state tables instead of flight rows."""
+    """The seven reports built from state tables instead of flight rows. A
+    report that settings leave out takes n and ascending."""
+    chosen = reports.all_settings(settings, n, ascending)
+    cut = {name: (s.n, s.ascending, lang) for name, s in chosen.items()}
+    carriers = state["carrier_pairs"].withColumnRenamed("airport", "origin")
     return {
-        "top_airports": reports.rank_airports(state["airport_counts"], airports, n, ascending, lang),
+        "top_airports": reports.rank_airports(state["airport_counts"], airports, *cut["top_airports"]),
         "top_on_time_airlines": reports.rank_airlines(
-            state["airline_counts"], airlines, n, ascending, lang
+            state["airline_counts"], airlines, *cut["top_on_time_airlines"]
         ),
         "top_airlines_per_airport": reports.rank_carriers(
-            state["carrier_pairs"].withColumnRenamed("airport", "origin"),
-            airports,
-            airlines,
-            n,
-            ascending,
-            lang,
+            carriers, airports, airlines, *cut["top_airlines_per_airport"]
         ),
         "top_destinations_per_airport": reports.rank_routes(
-            state["route_pairs"], airports, n, ascending, lang
+            state["route_pairs"], airports, *cut["top_destinations_per_airport"]
+        ),
+        "weekday_on_time_arrivals": reports.order_weekdays(
+            state["weekday_counts"], chosen["weekday_on_time_arrivals"].ascending, lang
         ),
-        "weekday_on_time_arrivals": reports.order_weekdays(state["weekday_counts"], ascending, lang),
         "delay_cause_counts": reports.cause_counts_report(state["cause_totals"]),
         "delay_cause_shares": reports.cause_shares_report(state["cause_totals"]),
     }
@@ -349,6 +348,15 @@ class HistoryStore:
         """Present if history was imported without any journal line."""
         return f"{self.root}/imported"
 
+    def ledger_path(self, run_id: int) -> str:
+        return f"{self.root}/ledger/run_id={run_id}"
+
+    def ledger(self) -> DataFrame:
+        """The ledgers of all committed runs, with their run_id."""
+        found = read_or_empty(self.spark, f"{self.root}/ledger", f"{LEDGER_DDL}, run_id bigint")
+        committed = self.journal().select(parse_integer(F.col("run_id"), "bigint").alias("run_id"))
+        return found.join(committed.distinct(), "run_id", "left_semi")
+
     def report_path(self, report: str, run_id: int) -> str:
         return f"{self.root}/reports/run_id={run_id}/{report}"
 
@@ -381,6 +389,40 @@ class HistoryStore:
             _state_files(table)
         ).write.mode("overwrite").parquet(self.snapshot_path(table, run_id))
 
+    def write_run(
+        self, state: dict[str, DataFrame], ledger: DataFrame, run_id: int
+    ) -> None:
+        """Tables of a run and its ledger. They count once a journal line
+        names the run; what a stopped run left under its number is replaced."""
+        columns = [c.split()[0] for c in LEDGER_DDL.split(", ")]
+        writes = [lambda t=table: self.write_snapshot(t, state[t], run_id) for table in state]
+        writes.append(
+            lambda: ledger.select(*columns)
+            .repartition(1)
+            .write.mode("overwrite")
+            .parquet(self.ledger_path(run_id))
+        )
+        _run_together(writes)
+
+
+def ledger_entries(
+    flown_rows: DataFrame, source: str = "", batch: int | None = None, whole_month: bool = True
+) -> DataFrame:
+    """The ledger of a run that adds these flown rows; its size is bounded by
+    archives and months."""
+    return (
+        flown_rows.groupBy("archive", period().alias("period"))
+        .agg(F.count("*").alias("flights"))
+        .select(
+            F.lit(source).alias("source"),
+            F.lit(batch).cast("bigint").alias("batch"),
+            F.lit(whole_month).alias("whole_month"),
+            "archive",
+            "period",
+            "flights",
+        )
+    )
+
 
 def _run_together(actions) -> None:
     """Run independent Spark writes from parallel threads, so their small
@@ -398,22 +440,47 @@ def _state_files(table: str) -> int:
     return 8 if table in ("carrier_pairs", "route_pairs") else 1
 
 
-def import_legacy_history(
+@dataclass
+class Takeover:
+    """Journal and history of an older installation, stored as snapshot 0 but
+    not committed yet. Its journal lines get run_id 0; they are appended
+    together with the line of the refresh that follows, if there is one."""
+
+    journal: DataFrame
+
+    def commit(self, store: HistoryStore, line: DataFrame | None = None) -> None:
+        lines = self.journal if line is None else self.journal.unionByName(_as_text(line))
+        if lines.isEmpty():
+            # Without any line a marker commits the snapshot.
+            run_id = F.lit(0).cast("bigint").alias("run_id")
+            store.spark.range(1).select(run_id).write.mode("overwrite").parquet(store.import_path)
+        else:
+            append_journal(lines, store.journal_path)
+
+
+def _as_text(line: DataFrame) -> DataFrame:
+    return line.select(*[F.col(c).cast("string").alias(c) for c in line.columns])
+
+
+def take_over_history(
     store: HistoryStore, journal: DataFrame, legacy: dict[str, DataFrame]
-) -> None:
-    """Convert an older installation's journal and history into snapshot 0
-    of this store. The journal lines are copied with run_id 0 last, so the
-    import commits only once all six tables are written. Without any line a
-    marker commits it."""
+) -> Takeover:
+    """Convert an older installation's history into snapshot 0 of a store
+    without runs. Nothing counts before the result is committed."""
     compacted = compact_legacy_history(legacy)
     _run_together(
         [lambda t=table: store.write_snapshot(t, compacted[t], 0) for table in compacted]
     )
-    run_id = F.lit(0).cast("bigint").alias("run_id")
-    if journal.isEmpty():
-        store.spark.range(1).select(run_id).write.mode("overwrite").parquet(store.import_path)
-    else:
-        append_journal(journal.select(*journal.columns[:6], run_id), store.journal_path)
+    run_id = F.lit("0").alias("run_id")
+    return Takeover(journal.select(*journal.columns[:6], run_id))
+
+
+def import_legacy_history(
+    store: HistoryStore, journal: DataFrame, legacy: dict[str, DataFrame]
+) -> None:
+    """Take over an older installation's journal and history as a run of its
+    own."""
+    take_over_history(store, journal, legacy).commit(store)
 
 
 # ------------------------------------------------------------ the refresh
@@ -442,27 +509,28 @@ class Refresh:
         n: int = 10,
         ascending: bool = False,
         after: int | None = None,
-        run_id: int | None = None,
+        source: str = "",
+        batch: int | None = None,
         lang: str = "en",
+        settings: dict[str, ReportSettings] | None = None,
+        takeover: Takeover | None = None,
     ):
         self.store = store
         self.spark = store.spark
         self.airports = airports
         self.airlines = airlines
         self.run_date = run_date
-        self.n = n
-        self.ascending = ascending
+        self.settings = reports.all_settings(settings, n, ascending)
         self.lang = lang
-        self.mark = latest_mark(store.journal())
-        self.previous_run = store.committed_run(self.mark)
-        self.run_id = (
-            run_id
-            if run_id is not None
-            else (self.previous_run if self.previous_run is not None else 0) + 1
-        )
+        self.takeover = takeover
+        journal = takeover.journal if takeover else store.journal()
+        self.mark = latest_mark(journal)
+        self.previous_run = 0 if takeover else store.committed_run(self.mark)
+        self.run_id = (self.previous_run or 0) + 1
         # A stream moves the journal's mark with every batch but goes on
         # adding to the months after the mark it started from.
         new_rows = new_flown_rows(flights, self.mark.last_period if after is None else after)
+        self.ledger = ledger_entries(new_rows, source, batch)
         # Later steps read the checkpointed summary, a small table, instead
         # of scanning the flights again.
         shared_folder(self.spark)
@@ -494,12 +562,8 @@ class Refresh:
         if not self.changes_state:
             return
         merged = self.merged_state()
-        _run_together(
-            [
-                lambda t=table: self.store.write_snapshot(t, merged[t], self.run_id)
-                for table in tables or STATE_TABLES
-            ]
-        )
+        chosen = {t: merged[t] for t in tables or STATE_TABLES}
+        self.store.write_run(chosen, self.ledger, self.run_id)
 
     @property
     def committed_run(self) -> int | None:
@@ -509,11 +573,11 @@ class Refresh:
     def write_reports(self) -> dict[str, DataFrame]:
         state = self.store.state(self.committed_run)
         built = reports_from_state(
-            state, self.airports, self.airlines, self.n, self.ascending, self.lang
+            state, self.airports, self.airlines, lang=self.lang, settings=self.settings
         )
 
         def write(name: str) -> None:
-            built[name].coalesce(1).write.mode("overwrite").parquet(
+            in_one_part(built[name]).write.mode("overwrite").parquet(
                 self.store.report_path(name, self.run_id)
             )
 
@@ -527,7 +591,9 @@ class Refresh:
         line = journal_line(
             self.spark, self.mark, self.new_first, self.new_last, self.committed_run, self.run_date
         )
-        if line is not None:
+        if self.takeover:
+            self.takeover.commit(self.store, line)
+        elif line is not None:
             append_journal(line, self.store.journal_path)
         return line
 
@@ -542,11 +608,14 @@ def refresh(
     ascending: bool = False,
     with_reports: bool = True,
     lang: str = "en",
+    settings: dict[str, ReportSettings] | None = None,
 ) -> RefreshResult:
     """Run a whole refresh: summarise, store history, write reports (unless
     with_reports is False, as in a backfill), then commit the journal
     line."""
-    attempt = Refresh(store, flights, airports, airlines, run_date, n, ascending, lang=lang)
+    attempt = Refresh(
+        store, flights, airports, airlines, run_date, n, ascending, lang=lang, settings=settings
+    )
     attempt.write_state()
     written = attempt.write_reports() if with_reports else {}
     line = attempt.commit()

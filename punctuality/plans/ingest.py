@@ -55,14 +55,34 @@ def spread_by_month(flights: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> D
     )
 
 
-def ingest_lines(lines: DataFrame, out: str, rows_per_file: int = ROWS_PER_FILE) -> IngestResult:
-    """Classify the lines of archives that <out> does not hold yet and add
-    accepted flights to <out>/flights (by run, year and month) and rejected
-    lines to <out>/quarantine. An archive is known by its name.
+@dataclass
+class StagedIngest:
+    """Lines that a run has stored but not committed. flights has those of all
+    committed runs too."""
+
+    spark: SparkSession
+    out: str
+    run: int
+    archives: DataFrame
+
+    @property
+    def flights(self) -> DataFrame:
+        return _flights(self.spark, f"{self.out}/flights", self.run)
+
+    def commit(self) -> IngestResult:
+        """List the run's archives, from which on readers see it."""
+        self.archives.write.mode("append").parquet(_archives_path(f"{self.out}/flights"))
+        return read_ingest(self.spark, self.out)
+
+
+def stage_lines(lines: DataFrame, out: str, rows_per_file: int = ROWS_PER_FILE) -> StagedIngest:
+    """Classify the lines of archives that <out> does not hold yet and store
+    accepted flights in <out>/flights (by run, year and month) and rejected
+    lines in <out>/quarantine. An archive is known by its name.
 
-    Every run writes folders of its own and then lists its archives, which
-    commits it: readers never see a run that stopped before, and the next
-    one replaces it. One ingest at a time may write to a folder."""
+    Every run writes folders of its own. Readers never see one that was not
+    committed, and the next run replaces it. One ingest at a time may write to a
+    folder."""
     spark = lines.sparkSession
     flights_path, quarantine_path = f"{out}/flights", f"{out}/quarantine"
     known = ingested_archives(spark, flights_path)
@@ -77,11 +97,12 @@ def ingest_lines(lines: DataFrame, out: str, rows_per_file: int = ROWS_PER_FILE)
     ).partitionBy("year", "month").parquet(f"{flights_path}/run={run}")
     archive.rejected_lines(stored).write.mode("overwrite").parquet(f"{quarantine_path}/run={run}")
     names = stored.select("archive").distinct().withColumn("run", F.lit(run))
-    names.write.mode("append").parquet(_archives_path(flights_path))
-    return IngestResult(
-        read_ingested_flights(spark, flights_path),
-        _committed_runs(spark, quarantine_path, QUARANTINE_DDL, ingested_archives(spark, flights_path)),
-    )
+    return StagedIngest(spark, out, run, names)
+
+
+def ingest_lines(lines: DataFrame, out: str, rows_per_file: int = ROWS_PER_FILE) -> IngestResult:
+    """Store the lines of new archives as stage_lines does, and commit them."""
+    return stage_lines(lines, out, rows_per_file).commit()
 
 
 def _archives_path(flights_path: str) -> str:
@@ -93,26 +114,58 @@ def ingested_archives(spark: SparkSession, flights_path: str) -> DataFrame:
     return read_or_empty(spark, _archives_path(flights_path), "archive string, run int")
 
 
-def _committed_runs(spark: SparkSession, path: str, schema: str, archives: DataFrame) -> DataFrame:
-    """The rows of committed runs; of all files if path has no runs, as when
-    a stream wrote it."""
-    runs = [row["run"] for row in archives.select("run").distinct().collect()]
-    folders = [f"{path.rstrip('/')}/run={run}" for run in sorted(runs)] or [path]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("run")
+def _runs(spark: SparkSession, path: str, schema: str, runs: list[int]) -> DataFrame:
+    """The rows of some runs, with their run; none if there is no run."""
+    if not runs:
+        return spark.createDataFrame([], f"{schema}, run int")
+    folders = [f"{path.rstrip('/')}/run={run}" for run in sorted(runs)]
+    return spark.read.schema(f"{schema}, run int").option("basePath", path).parquet(*folders)
 
 
-def read_ingested_flights(spark: SparkSession, path: str) -> DataFrame:
-    """Flights stored by ingest, with columns in their declared order."""
+def _flights(spark: SparkSession, path: str, *more_runs: int) -> DataFrame:
+    """Flights of the committed runs and some others, in the declared order of
+    columns, with their run last."""
     names = [name for name, _ in INGESTED_FLIGHT_COLUMNS]
-    archives = ingested_archives(spark, path)
-    return _committed_runs(spark, path, ddl(INGESTED_FLIGHT_COLUMNS), archives).select(*names)
+    runs = {*_committed(ingested_archives(spark, path)), *more_runs}
+    return _runs(spark, path, ddl(INGESTED_FLIGHT_COLUMNS), list(runs)).select(*names, "run")
+
+
+def _committed(archives: DataFrame) -> list[int]:
+    return [row["run"] for row in archives.select("run").distinct().collect()]
+
+
+def read_ingested_flights(spark: SparkSession, path: str, with_run: bool = False) -> DataFrame:
+    """Flights stored by ingest, with columns in their declared order and, if
+    wanted, the run that brought them; none before the first run is committed."""
+    found = _flights(spark, path)
+    return found if with_run else found.drop("run")
+
+
+def read_ingest(spark: SparkSession, out: str) -> IngestResult:
+    """Flights and rejected lines of all committed runs."""
+    runs = _committed(ingested_archives(spark, f"{out}/flights"))
+    rejects = _runs(spark, f"{out}/quarantine", QUARANTINE_DDL, runs).drop("run")
+    return IngestResult(read_ingested_flights(spark, f"{out}/flights"), rejects)
+
+
+def read_streamed_flights(spark: SparkSession, path: str) -> DataFrame:
+    """Flights stored by the continuous ingest (streaming.ingest), whose files
+    Spark's own log commits."""
+    names = [name for name, _ in INGESTED_FLIGHT_COLUMNS]
+    return spark.read.schema(ddl(INGESTED_FLIGHT_COLUMNS)).parquet(path).select(*names)
+
+
+def new_zip_lines(
+    spark: SparkSession, archives: str, out: str, whole_files: bool = False
+) -> DataFrame:
+    """Lines of the *.zip archives under a folder that <out> does not hold yet:
+    entries spread over tasks, or one task per archive with whole_files."""
+    known = ingested_archives(spark, f"{out}/flights")
+    return archive.read_zip_archives(spark, archives, whole_files, known)
 
 
 def ingest_zip_archives(
     spark: SparkSession, archives: str, out: str, whole_files: bool = False
 ) -> IngestResult:
-    """Ingest the *.zip archives under the archives folder that <out> does not
-    hold yet: read their entries as lines (entries spread over tasks, or one
-    task per archive with whole_files) and store them as ingest_lines does."""
-    known = ingested_archives(spark, f"{out}/flights")
-    return ingest_lines(archive.read_zip_archives(spark, archives, whole_files, known), out)
+    """Ingest the new *.zip archives under a folder."""
+    return ingest_lines(new_zip_lines(spark, archives, out, whole_files), out)

@@ -25,6 +25,8 @@ bottom list.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,29 +43,72 @@ from punctuality.operators.dimensions import attach_name, one_name_per_code
 from punctuality.operators.ranking import global_top_n, rank_in_group, top_n_per_group
 from punctuality.schema import CAUSES
 
-# Display titles of the reports, for the descending and ascending order.
+@dataclass(frozen=True)
+class ReportSettings:
+    """How long a report is and which end it shows."""
+
+    n: int = 10
+    ascending: bool = False
+
+
+# Display titles of the reports by language, for the descending and ascending
+# order.
 TITLES = {
-    "top_airports": ("Top {n} most popular airports", "Top {n} least popular airports"),
-    "top_on_time_airlines": ("Top {n} best on-time airlines", "Top {n} worst on-time airlines"),
-    "top_airlines_per_airport": (
-        "Top {n} largest carriers per airport",
-        "Top {n} smallest carriers per airport",
-    ),
-    "top_destinations_per_airport": (
-        "Top {n} largest destinations per airport",
-        "Top {n} smallest destinations per airport",
-    ),
-    "weekday_on_time_arrivals": (
-        "Weekdays by on-time arrivals",
-        "Weekdays by late arrivals",
-    ),
-    "delay_cause_counts": ("Flights delayed by each cause",) * 2,
-    "delay_cause_shares": ("Share of all delay minutes by cause",) * 2,
+    "en": {
+        "top_airports": ("Top {n} most popular airports", "Top {n} least popular airports"),
+        "top_on_time_airlines": ("Top {n} best on-time airlines", "Top {n} worst on-time airlines"),
+        "top_airlines_per_airport": (
+            "Top {n} largest carriers per airport",
+            "Top {n} smallest carriers per airport",
+        ),
+        "top_destinations_per_airport": (
+            "Top {n} largest destinations per airport",
+            "Top {n} smallest destinations per airport",
+        ),
+        "weekday_on_time_arrivals": (
+            "Weekdays by on-time arrivals, most first",
+            "Weekdays by on-time arrivals, fewest first",
+        ),
+        "delay_cause_counts": ("Flights delayed by each cause",) * 2,
+        "delay_cause_shares": ("Share of all delay minutes by cause",) * 2,
+    },
+    "ru": {
+        "top_airports": ("Самые загруженные аэропорты: {n}", "Самые тихие аэропорты: {n}"),
+        "top_on_time_airlines": (
+            "Перевозчики с наибольшим числом рейсов в срок: {n}",
+            "Перевозчики с наименьшим числом рейсов в срок: {n}",
+        ),
+        "top_airlines_per_airport": (
+            "Главные перевозчики каждого аэропорта: {n}",
+            "Наименее заметные перевозчики каждого аэропорта: {n}",
+        ),
+        "top_destinations_per_airport": (
+            "Главные направления из каждого аэропорта: {n}",
+            "Самые редкие направления из каждого аэропорта: {n}",
+        ),
+        "weekday_on_time_arrivals": (
+            "Дни недели по прилётам без опоздания, от большего",
+            "Дни недели по прилётам без опоздания, от меньшего",
+        ),
+        "delay_cause_counts": ("Рейсы, задержанные по каждой причине",) * 2,
+        "delay_cause_shares": ("Доля каждой причины в минутах задержек",) * 2,
+    },
 }
+REPORT_NAMES = list(TITLES["en"])
+
+
+def report_title(report: str, n: int = 10, ascending: bool = False, lang: str = "en") -> str:
+    return TITLES[lang][report][1 if ascending else 0].format(n=n)
 
 
-def report_title(report: str, n: int = 10, ascending: bool = False) -> str:
-    return TITLES[report][1 if ascending else 0].format(n=n)
+def all_settings(
+    settings: dict[str, ReportSettings] | None, n: int = 10, ascending: bool = False
+) -> dict[str, ReportSettings]:
+    """Settings of every report; those left out take n and ascending."""
+    unknown = set(settings or ()) - set(REPORT_NAMES)
+    if unknown:
+        raise ValueError(f"no such report: {', '.join(sorted(unknown))}")
+    return {name: ReportSettings(n, ascending) for name in REPORT_NAMES} | (settings or {})
 
 
 # ---------------------------------------------------------------- partials

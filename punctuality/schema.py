@@ -140,3 +140,12 @@ STATE_KEYS = {
     "route_pairs": ["origin", "dest"],
     "cause_totals": ["cause"],
 }
+
+# What a stored run added to the history: flown flights per archive and month.
+# Withdrawn flights are negative, so the sum over all runs is what the history
+# holds. source is the stream that brought them ("" for a batch run) and batch
+# its batch; whole_month tells that the run counted the month for the first time
+# or went on doing so, as opposed to adding to it later.
+LEDGER_DDL = (
+    "source string, batch bigint, whole_month boolean, archive string, period int, flights bigint"
+)

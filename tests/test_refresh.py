@@ -45,7 +45,7 @@ def test_first_run_equals_one_shot_reports(spark, tables, scratch):
     flown = flights.where("cancelled <=> 1 = false").count()
     total = incremental.state_total(store.snapshot("airport_counts", result.run_id), "flights")
     assert total == 2 * flown
-    assert {p.name for p in Path(store.root).iterdir()} == {"journal", "reports", "state"}
+    assert {p.name for p in Path(store.root).iterdir()} == {"journal", "ledger", "reports", "state"}
 
 
 def test_imported_history_without_journal_lines_is_kept(spark, tables, scratch):
