@@ -1,5 +1,6 @@
-"""Command line: run a report, ingest archives, take over the history of an
-older installation or refresh a history store.
+"""Command line: run a report, go from delivered archives to history and
+reports, or do so in steps: ingest archives, take over the history of an older
+installation, refresh a history store and correct it.
 
 Run it with python -m punctuality for a local session, or on a cluster
 with the package shipped as a zip:
@@ -18,17 +19,20 @@ The session comes from the environment; nothing here sets a master.
 from __future__ import annotations
 
 import argparse
+import re
 import sys
 
 from pyspark.sql import SparkSession
 
 from punctuality import jobs
-from punctuality.plans import incremental
-from punctuality.plans.export import presentable, write_report
-from punctuality.plans.ingest import ingest_zip_archives, read_ingested_flights
+from punctuality.plans import corrections, incremental
+from punctuality.plans.archive_run import run_archives
+from punctuality.plans.export import export_reports, presentable, write_report
+from punctuality.plans.ingest import ingest_zip_archives, new_zip_lines, read_ingested_flights
+from punctuality.plans.reports import REPORT_NAMES, ReportSettings, all_settings
 from punctuality.schema import LEGACY_HISTORY_DDL
 from punctuality.sources.delimited import read_dictionary
-from punctuality.sources.journal import read_journal
+from punctuality.sources.journal import no_journal, read_journal
 from punctuality.sources.tables import Tables
 
 REPORTS = [
@@ -77,9 +81,32 @@ def _parser() -> argparse.ArgumentParser:
         "--flights", help="ingested flight table (default: <tables>/flight_records.parquet)"
     )
     refresh.add_argument("--store", required=True, help="history store folder")
-    refresh.add_argument("--top", type=int, default=10)
-    refresh.add_argument("--ascending", action="store_true")
-    refresh.add_argument("--lang", choices=["en", "ru"], default="en", help="language of names")
+    _add_settings(refresh)
+
+    run = commands.add_parser(
+        "run", help="from ZIP archives to history and reports in one command"
+    )
+    run.add_argument("--archives", required=True, help="folder of *.zip archives")
+    run.add_argument("--out", required=True, help="folder for flights and quarantine")
+    run.add_argument("--store", required=True, help="history store folder")
+    run.add_argument("--airports", required=True, help="CSV dictionary")
+    run.add_argument("--airlines", required=True, help="CSV dictionary")
+    run.add_argument("--journal", help="CSV run journal that a new store takes over")
+    run.add_argument("--history", help="folder with the six history tables it takes over")
+    run.add_argument("--whole-files", action="store_true", help="as for ingest")
+    _add_settings(run)
+
+    export = commands.add_parser("export", help="write all seven reports as CSV files")
+    export.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    export.add_argument("--out", required=True, help="folder for the exports")
+    _add_settings(export)
+
+    late = commands.add_parser("correct", help="add flights that came too late for their month")
+    out = commands.add_parser("withdraw", help="take a delivered archive out of the history")
+    for command in (late, out):
+        command.add_argument("--store", required=True, help="history store folder")
+        command.add_argument("--flights", required=True, help="ingested flight table")
+    out.add_argument("--archive", required=True, help="name of the archive")
 
     old = commands.add_parser("import-history", help="start a store from an older installation")
     old.add_argument("--tables", required=True, help="folder holding the six history tables")
@@ -88,6 +115,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--top", type=int, default=10, help="length of the reports")
+    parser.add_argument("--ascending", action="store_true", help="show the other end")
+    parser.add_argument("--lang", choices=["en", "ru"], default="en", help="display language")
+    parser.add_argument(
+        "--set",
+        dest="settings",
+        metavar="REPORT=N[:asc|:desc]",
+        type=_setting,
+        action="append",
+        default=[],
+        help="length and direction of one report; may be repeated",
+    )
+
+
+def _setting(text: str) -> tuple[str, ReportSettings]:
+    found = re.fullmatch(r"(\w+)=(\d+)(?::(asc|desc))?", text)
+    if not found or found[1] not in REPORT_NAMES:
+        raise argparse.ArgumentTypeError(f"{text!r} is not REPORT=N[:asc|:desc] with a known report")
+    return found[1], ReportSettings(int(found[2]), found[3] == "asc")
+
+
+def _settings(args: argparse.Namespace) -> dict[str, ReportSettings]:
+    return all_settings(dict(args.settings), args.top, args.ascending)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -100,7 +153,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "report":
         df = getattr(jobs, args.name)(spark, args.tables)
         if args.out:
-            write_report(presentable(args.name, df) if args.name in _TITLED else df, args.out)
+            write_report(presentable(args.name, df) if args.name in REPORT_NAMES else df, args.out)
         else:
             df.show(50, truncate=False)
     elif args.command == "ingest":
@@ -115,11 +168,39 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         airlines = read_dictionary(spark, args.airlines) if args.airlines else tables.airlines
         store = incremental.HistoryStore(spark, args.store)
         result = incremental.refresh(
-            store, flights, airports, airlines, n=args.top, ascending=args.ascending, lang=args.lang
+            store, flights, airports, airlines, lang=args.lang, settings=_settings(args)
         )
         if result.line is not None:
             result.line.show(truncate=False)
         print(f"run {result.run_id}: {result.new_rows} new flown rows")
+    elif args.command == "run":
+        tables = Tables(spark, args.history)
+        done = run_archives(
+            incremental.HistoryStore(spark, args.store),
+            new_zip_lines(spark, args.archives, args.out, args.whole_files),
+            args.out,
+            read_dictionary(spark, args.airports),
+            read_dictionary(spark, args.airlines),
+            read_journal(spark, args.journal) if args.journal else no_journal(spark),
+            {name: getattr(tables, name) for name in LEGACY_HISTORY_DDL} if args.history else None,
+            settings=_settings(args),
+            lang=args.lang,
+        )
+        print(f"{done.new_rows} new flown rows, {done.ingested.rejects.count()} lines in quarantine")
+    elif args.command == "export":
+        tables = Tables(spark, args.tables)
+        export_reports(
+            spark, tables.flight_records, tables.airports, tables.airlines, args.out,
+            lang=args.lang, settings=_settings(args),
+        ).show(truncate=False)
+    elif args.command in ("correct", "withdraw"):
+        store = incremental.HistoryStore(spark, args.store)
+        flights = read_ingested_flights(spark, args.flights)
+        if args.command == "correct":
+            changed = corrections.correct_late_flights(store, flights).where("added != 0")
+        else:
+            changed = corrections.withdraw_archive(store, flights, args.archive).where("withdrawn != 0")
+        changed.groupBy("measure").count().orderBy("measure").show(truncate=False)
     elif args.command == "import-history":
         tables = Tables(spark, args.tables)
         store = incremental.HistoryStore(spark, args.store)
@@ -131,15 +212,5 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     return 0
 
 
-_TITLED = {
-    "top_airports",
-    "top_on_time_airlines",
-    "top_airlines_per_airport",
-    "top_destinations_per_airport",
-    "weekday_on_time_arrivals",
-    "delay_cause_counts",
-    "delay_cause_shares",
-}
-
 if __name__ == "__main__":
     sys.exit(main())

@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.operators.dimensions import one_name_per_code
-from punctuality.plans import audits, incremental, monthly, reports
+from punctuality.plans import audits, corrections, incremental, monthly, reports
+from punctuality.plans.archive_run import run_archives
+from punctuality.plans.measures import reconcile_history
+from punctuality.plans.report_set import report_rows
+from punctuality.plans.reports import ReportSettings
+from punctuality.plans.summary import SummaryStore
 from punctuality.session import new_work_folder
 from punctuality.sources import archive
 from punctuality.sources.journal import (
@@ -490,6 +495,73 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_reports(spark, t.flight_records, t.airports, t.airlines, out)
 
 
+def late_flight_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Take over the folder's journal and history, and add the flights that
+    arrived after their month had been counted."""
+    t = _t(spark, folder)
+    store = _installed_store(spark, t, "late-flights")
+    return corrections.correct_late_flights(store, t.flight_records)
+
+
+def archive_withdrawal(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Fill an empty store from the flights and take an archive out again, by
+    default the largest one."""
+    t = _t(spark, folder)
+    store = incremental.HistoryStore(spark, new_work_folder(spark, "withdrawal"))
+    incremental.refresh(store, t.flight_records, t.airports, t.airlines, with_reports=False)
+    chosen = archive or corrections.largest_archive(t.flight_records)
+    return corrections.withdraw_archive(store, t.flight_records, chosen)
+
+
+def history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's history against a recount of the flights up to its journal's
+    mark."""
+    t = _t(spark, folder)
+    stored = incremental.compact_legacy_history(_legacy(t))
+    return reconcile_history(stored, t.flight_records, latest_mark(t.run_journal).last_period)
+
+
+def archive_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run over the folder's archive lines, journal and history;
+    returns the rows of all seven reports."""
+    t = _t(spark, folder)
+    work = new_work_folder(spark, "archive-run")
+    store = incremental.HistoryStore(spark, f"{work}/store")
+    run = run_archives(
+        store, t.archive_lines, f"{work}/ingested", t.airports, t.airlines, t.run_journal, _legacy(t)
+    )
+    return report_rows(run.reports).drop("title")
+
+
+#: Lengths and directions of the reports in configured_report_set.
+REPORT_SET = {
+    "top_airports": ReportSettings(20),
+    "top_on_time_airlines": ReportSettings(5, ascending=True),
+    "top_airlines_per_airport": ReportSettings(3),
+    "top_destinations_per_airport": ReportSettings(5, ascending=True),
+    "weekday_on_time_arrivals": ReportSettings(ascending=True),
+}
+
+
+def configured_report_set(
+    spark: SparkSession, folder: str, settings: dict[str, ReportSettings] = REPORT_SET, lang: str = "ru"
+) -> DataFrame:
+    """Export all reports, each with its own settings, and return their rows."""
+    from punctuality.plans.export import all_reports, write_export
+
+    t = _t(spark, folder)
+    built = all_reports(t.flight_records, t.airports, t.airlines, lang=lang, settings=settings)
+    write_export(spark, built, new_work_folder(spark, "report-set"), lang, settings)
+    return report_rows(built, settings, lang)
+
+
+def punctuality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the monthly summary of the flights and return it."""
+    store = SummaryStore(spark, new_work_folder(spark, "summary"))
+    store.replace_months(_t(spark, folder).flight_records)
+    return store.read()
+
+
 # ---------------------------------------------------------------- approximate and learned
 
 
@@ -539,6 +611,18 @@ def carrier_monthly_on_time_rates(spark: SparkSession, folder: str) -> DataFrame
     return run(_t(spark, folder).flight_records)
 
 
+def adjusted_carrier_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.rates import adjusted_carrier_punctuality as run
+
+    return run(_t(spark, folder).flight_records)
+
+
+def carrier_schedule_padding(spark: SparkSession, folder: str) -> DataFrame:
+    from punctuality.plans.rates import carrier_schedule_padding as run
+
+    return run(_t(spark, folder).flight_records)
+
+
 def carrier_delay_causes(spark: SparkSession, folder: str) -> DataFrame:
     from punctuality.plans.rates import carrier_delay_causes as run
 

@@ -152,23 +152,22 @@ def export_reports(
 ) -> DataFrame:
     """Write all seven reports as a new version under out and commit it;
     returns (report, rows) as committed, counted from the written files."""
-    out = out.rstrip("/")
-    previous = _manifest(spark, out).agg(F.max("version")).first()[0]
-    version = (previous or 0) + 1
     chosen = reports.all_settings(settings, n, ascending)
     built = all_reports(flights, airports, airlines, lang=lang, settings=chosen)
-    return commit_export(spark, built, chosen, lang, out, version)
+    return write_export(spark, built, out, lang, chosen)
 
 
-def commit_export(
+def write_export(
     spark: SparkSession,
     built: dict[str, DataFrame],
-    chosen: dict[str, reports.ReportSettings],
-    lang: str,
     out: str,
-    version: int,
+    lang: str = "en",
+    settings: dict[str, reports.ReportSettings] | None = None,
 ) -> DataFrame:
-    """Write the reports and the manifest lines of a version."""
+    """Write finished reports as export_reports does."""
+    out = out.rstrip("/")
+    chosen = reports.all_settings(settings)
+    version = (_manifest(spark, out).agg(F.max("version")).first()[0] or 0) + 1
     counts = []
     for name, df in built.items():
         path = f"{out}/version={version}/{name}"

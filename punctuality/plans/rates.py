@@ -89,3 +89,58 @@ def carrier_monthly_on_time_rates(flights: DataFrame) -> DataFrame:
         F.count("*").alias("flights"), F.count_if(on_time_duration()).alias("on_time_flights")
     )
     return counts.withColumn("on_time_share", F.col("on_time_flights") / F.col("flights"))
+
+
+def adjusted_carrier_punctuality(flights: DataFrame) -> DataFrame:
+    """Carriers' on-time departures against those expected from where and when
+    they fly: (airline, flights, on_time_departures, expected_departures,
+    ratio) over flown flights with a known departure delay.
+
+    A flight is expected to leave on time as often as all carriers' flights
+    from the same airport in the same month. A ratio above 1 means more punctual
+    than usual there; it is NULL if nothing was expected. Flights are counted per
+    airport, month and carrier first, so no group of them meets in one task."""
+    known = flights.where(flown() & F.col("departure_delay").isNotNull())
+    place = ["origin", "year", "month"]
+    counts = known.groupBy(*place, "airline").agg(
+        F.count("*").alias("flights"), F.count_if(on_time_departure()).alias("on_time")
+    )
+    there = Window.partitionBy(*place)
+    usual = F.sum("on_time").over(there) / F.sum("flights").over(there)
+    expected = counts.withColumn("expected", F.col("flights") * usual)
+    carriers = expected.groupBy("airline").agg(
+        F.sum("flights").alias("flights"),
+        F.sum("on_time").alias("on_time_departures"),
+        F.sum("expected").alias("expected_departures"),
+    )
+    ratio = F.col("on_time_departures") / F.nullif(F.col("expected_departures"), F.lit(0.0))
+    return carriers.withColumn("ratio", ratio)
+
+
+def carrier_schedule_padding(flights: DataFrame) -> DataFrame:
+    """How far carriers' on-time record rests on long timetables: (airline,
+    flights, on_time_flights, usual_time_flights, mean_padding) over flown
+    flights with both durations.
+
+    A route's usual time is the median duration of all carriers' flights on it,
+    in its direction. usual_time_flights took no longer than that, and
+    mean_padding is by how many minutes timetables exceed it. Flights are reduced
+    to counts per route, carrier and pair of durations before the exchange."""
+    known = flights.where(
+        flown() & F.col("elapsed_time").isNotNull() & F.col("scheduled_time").isNotNull()
+    )
+    counts = known.groupBy("origin", "dest", "airline", "elapsed_time", "scheduled_time").agg(
+        F.count("*").alias("n")
+    )
+    usual = counts.groupBy("origin", "dest").agg(F.expr("percentile(elapsed_time, 0.5, n)").alias("usual"))
+    n = F.col("n")
+    return (
+        counts.join(usual, ["origin", "dest"])
+        .groupBy("airline")
+        .agg(
+            F.sum("n").alias("flights"),
+            F.sum(F.when(on_time_duration(), n).otherwise(0)).alias("on_time_flights"),
+            F.sum(F.when(F.col("elapsed_time") <= F.col("usual"), n).otherwise(0)).alias("usual_time_flights"),
+            (F.sum((F.col("scheduled_time") - F.col("usual")) * n) / F.sum("n")).alias("mean_padding"),
+        )
+    )

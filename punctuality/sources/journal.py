@@ -28,7 +28,12 @@ def read_journal(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
             raise
-        return spark.createDataFrame([], JOURNAL_WITH_RUN_DDL)
+        return no_journal(spark)
+
+
+def no_journal(spark: SparkSession) -> DataFrame:
+    """The journal before the first run."""
+    return spark.createDataFrame([], JOURNAL_WITH_RUN_DDL)
 
 
 def append_journal(line: DataFrame, path: str) -> None:

@@ -36,6 +36,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(value):
+    if isinstance(value, float):
+        return float(f"{value:.10g}")  # sums of doubles depend on their order
     if isinstance(value, decimal.Decimal):
         return int(value) if value == value.to_integral_value() else float(value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
