@@ -61,3 +61,10 @@ def period_at_or_before(mark: int) -> Column:
     """Rows of months at or before the yyyymm mark."""
     year, month = divmod(int(mark), 100)
     return (F.col("year") < year) | ((F.col("year") == year) & (F.col("month") <= month))
+
+
+def flight_date() -> Column:
+    """The date of a flight; NULL if year, month and day form none."""
+    text = F.format_string("%04d-%02d-%02d", "year", "month", "day")
+    in_range = F.col("year").between(1, 9999) & F.col("month").between(1, 12) & F.col("day").between(1, 31)
+    return F.when(in_range, text.try_cast("date"))

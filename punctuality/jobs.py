@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.operators.dimensions import one_name_per_code
-from punctuality.plans import audits, corrections, incremental, monthly, reports
+from punctuality.plans import audits, corrections, incremental, monthly, operations, reports
 from punctuality.plans.archive_run import run_archives
+from punctuality.plans.cleaning import clean_flights
 from punctuality.plans.measures import reconcile_history
 from punctuality.plans.report_set import report_rows
 from punctuality.plans.reports import ReportSettings
@@ -562,6 +563,22 @@ def punctuality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def clean_flight_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one clean row per flight, as a table that reports can read."""
+    t = _t(spark, folder)
+    path = f"{new_work_folder(spark, 'clean')}/flight_records.parquet"
+    clean_flights(t.flight_records, t.airports, t.airlines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def month_completeness_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.month_completeness_forecast(_t(spark, folder).flight_records)
+
+
+def airport_disruptions(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.airport_disruptions(_t(spark, folder).flight_records)
+
+
 # ---------------------------------------------------------------- approximate and learned
 
 

@@ -14,7 +14,7 @@ threshold falls back to a shuffled join instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.functions.labels import unknown_code
@@ -64,3 +64,25 @@ def unlisted(df: DataFrame, code_col: str, dictionary: DataFrame) -> DataFrame:
     """Rows of df whose code_col is absent from the dictionary's codes."""
     codes = dictionary.select(F.col("code").alias("__listed")).distinct()
     return df.join(codes, F.col(code_col) == F.col("__listed"), "left_anti")
+
+
+def _loose(code: Column) -> Column:
+    """A code without spaces at its ends, A-Z in lower case."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.trim(code), letters, letters.lower())
+
+
+def corrected_code(df: DataFrame, code_col: str, dictionary: DataFrame) -> DataFrame:
+    """df with codes of code_col replaced by the listed code that they misspell.
+
+    A listed code stays. Any other is compared with the listed ones without
+    spaces at the ends and without regard to the case of A-Z; it is replaced if
+    exactly one of them matches. The dictionary is reduced to a row per code."""
+    codes = dictionary.select(F.col("code").alias("__code")).distinct()
+    loose = codes.groupBy(_loose(F.col("__code")).alias("__loose")).agg(
+        F.collect_set("__code").alias("__codes")
+    )
+    listed = F.array_contains("__codes", F.col(code_col))
+    single = F.when((F.size("__codes") == 1) & ~listed, F.get("__codes", F.lit(0)))
+    joined = df.join(loose, _loose(F.col(code_col)) == F.col("__loose"), "left")
+    return joined.withColumn(code_col, F.coalesce(single, F.col(code_col))).select(*df.columns)

@@ -83,14 +83,28 @@ def stage_lines(lines: DataFrame, out: str, rows_per_file: int = ROWS_PER_FILE)
     Every run writes folders of its own. Readers never see one that was not
     committed, and the next run replaces it. One ingest at a time may write to a
     folder."""
-    spark = lines.sparkSession
-    flights_path, quarantine_path = f"{out}/flights", f"{out}/quarantine"
-    known = ingested_archives(spark, flights_path)
+    known = ingested_archives(lines.sparkSession, f"{out}/flights")
     run = (known.agg(F.max("run")).first()[0] or 0) + 1
     new = lines.join(known.select("archive"), "archive", "left_anti").select(*lines.columns)
+    return _stage(new, out, run, rows_per_file)
+
+
+def ingest_batch(lines: DataFrame, out: str, batch_id: int) -> None:
+    """Store and commit one batch of a stream of archive lines, whose archives
+    may go on in later batches. A batch that is committed already is skipped.
+    The stream needs a folder of its own."""
+    run = batch_id + 1
+    known = ingested_archives(lines.sparkSession, f"{out}/flights")
+    if known.where(F.col("run") == run).isEmpty():
+        _stage(lines, out, run, ROWS_PER_FILE).commit()
+
+
+def _stage(lines: DataFrame, out: str, run: int, rows_per_file: int) -> StagedIngest:
+    spark = lines.sparkSession
+    flights_path, quarantine_path = f"{out}/flights", f"{out}/quarantine"
     # Checkpointed, so that the archives are parsed once for all outputs.
     shared_folder(spark)
-    stored = archive.classify_lines(new).select(*archive.INGEST_COLUMNS).checkpoint()
+    stored = archive.classify_lines(lines).select(*archive.INGEST_COLUMNS).checkpoint()
 
     spread_by_month(archive.accepted_flights(stored), rows_per_file).write.mode(
         "overwrite"
@@ -148,13 +162,6 @@ def read_ingest(spark: SparkSession, out: str) -> IngestResult:
     return IngestResult(read_ingested_flights(spark, f"{out}/flights"), rejects)
 
 
-def read_streamed_flights(spark: SparkSession, path: str) -> DataFrame:
-    """Flights stored by the continuous ingest (streaming.ingest), whose files
-    Spark's own log commits."""
-    names = [name for name, _ in INGESTED_FLIGHT_COLUMNS]
-    return spark.read.schema(ddl(INGESTED_FLIGHT_COLUMNS)).parquet(path).select(*names)
-
-
 def new_zip_lines(
     spark: SparkSession, archives: str, out: str, whole_files: bool = False
 ) -> DataFrame:

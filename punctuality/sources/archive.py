@@ -12,8 +12,8 @@ first line, a leading byte-order mark:
 
 * blank, if nothing is left;
 * a header, if its first CSV field is exactly YEAR (anywhere in an entry);
-* accepted, if it has at least 25 CSV fields and an integer year, month
-  and cancelled flag;
+* accepted, if it is valid UTF-8 and has at least 25 CSV fields and an
+  integer year, month and cancelled flag;
 * rejected otherwise, with the first failing check as its reason.
 
 Fields follow CSV rules with double-quote quoting, so a quoted tail number
@@ -48,8 +48,8 @@ BYTE_ORDER_MARK = "\ufeff"
 # inside an unquoted field is text.
 QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 RAW_FIELDS_DDL = ", ".join(f"f{i} string" for i in range(ARCHIVE_FIELD_COUNT))
-# Lines per Arrow batch handed from the ZIP reader to Spark.
-ZIP_BATCH_LINES = 65536
+# Bytes of an entry that the ZIP reader hands to Spark at once.
+ZIP_BLOCK_BYTES = 4 << 20
 
 
 def _field(i: int) -> Column:
@@ -102,7 +102,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("text") == "", "blank")
         .when(F.col("__first").eqNullSafe(HEADER_MARKER), "header")
         .when(
-            (F.col("__field_count") >= ARCHIVE_MIN_FIELDS)
+            F.is_valid_utf8("line")
+            & (F.col("__field_count") >= ARCHIVE_MIN_FIELDS)
             & is_integer_text(year)
             & is_integer_text(month)
             & is_integer_text(cancelled),
@@ -112,6 +113,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("kind") != "rejected", F.lit(None).cast("string"))
+        .when(~F.is_valid_utf8("line"), "bad_encoding")
         .when(F.col("__field_count") < ARCHIVE_MIN_FIELDS, "too_few_fields")
         .when(~is_integer_text(year), "bad_year")
         .when(~is_integer_text(month), "bad_month")
@@ -151,9 +153,10 @@ def accepted_flights(classified: DataFrame) -> DataFrame:
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
-    """Lines that are neither blank, a header nor accepted, with the reason."""
+    """Lines that are neither blank, a header nor accepted, with the reason.
+    Bytes that are no valid UTF-8 are shown as replacement characters."""
     return classified.where(F.col("kind") == "rejected").select(
-        "archive", "entry", "line_no", "line", "reason"
+        "archive", "entry", "line_no", F.make_valid_utf8("line").alias("line"), "reason"
     )
 
 
@@ -207,36 +210,47 @@ def _zip_entries(batches: Iterator) -> Iterator:
         )
 
 
+def _whole_lines(stream) -> Iterator[bytes]:
+    """The bytes of a stream in blocks of whole lines, of about ZIP_BLOCK_BYTES
+    or one longer line."""
+    parts: list[bytes] = []
+    while block := stream.read(ZIP_BLOCK_BYTES):
+        end = block.rfind(b"\n") + 1
+        if end:
+            yield b"".join([*parts, block[:end]])
+            parts = []
+        parts.append(block[end:])
+    if rest := b"".join(parts):
+        yield rest + b"\n"
+
+
 def _line_batches(bundle: zipfile.ZipFile, entry: str, archive: str, loaded_at) -> Iterator:
-    """The lines of one entry of an open archive as Arrow batches of at
-    most ZIP_BATCH_LINES lines, so memory does not grow with the entry."""
+    """The lines of one entry of an open archive as an Arrow batch for each
+    block of it, so memory does not grow with the entry. Lines are cut by
+    their offsets; no line is touched on its own, and bytes that are no valid
+    UTF-8 arrive as they are."""
+    import numpy as np
     import pyarrow as pa
 
-    def flush(numbers, texts):
-        n = len(texts)
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([archive] * n, pa.string()),
-                pa.array([entry] * n, pa.string()),
-                pa.array(numbers, pa.int64()),
-                pa.array(texts, pa.string()),
-                pa.array([loaded_at] * n, pa.timestamp("us", tz="UTC")),
-            ],
-            names=["archive", "entry", "line_no", "line", "loaded_at"],
-        )
-
-    numbers, texts = [], []
+    number = 1
     with bundle.open(entry) as stream:
-        for number, raw in enumerate(stream, start=1):
-            if raw.endswith(b"\n"):
-                raw = raw[:-1]
-            numbers.append(number)
-            texts.append(raw.decode("utf-8", errors="replace"))
-            if len(texts) >= ZIP_BATCH_LINES:
-                yield flush(numbers, texts)
-                numbers, texts = [], []
-    if texts:
-        yield flush(numbers, texts)
+        for block in _whole_lines(stream):
+            ends = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
+            n = len(ends)
+            # Ends move forward by the line feeds that are taken out before them.
+            offsets = np.concatenate([[0], ends - np.arange(n)]).astype(np.int32)
+            text = [None, pa.py_buffer(offsets), pa.py_buffer(block.replace(b"\n", b""))]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.repeat(pa.scalar(archive, pa.string()), n),
+                    pa.repeat(pa.scalar(entry, pa.string()), n),
+                    pa.array(np.arange(number, number + n)),
+                    pa.Array.from_buffers(pa.string(), n, text),
+                    pa.repeat(pa.scalar(loaded_at, pa.timestamp("us", tz="UTC")), n),
+                ],
+                names=["archive", "entry", "line_no", "line", "loaded_at"],
+            )
+            number += n
 
 
 def _entry_lines(batches: Iterator) -> Iterator:

@@ -1,22 +1,20 @@
 """Continuous archive ingest with Structured Streaming.
 
-Archive lines arriving in a folder (one file per delivery) are classified
-exactly as batch ingest does (sources.archive.classify_lines). Accepted
-rows go to a flight table partitioned by year and month, rejected lines to
-a quarantine table. Both are Spark file sinks: their commit log together
-with the query checkpoint gives exactly-once output, so a stopped query
-resumes from its recorded progress with no line lost or written twice.
+Archive lines arriving in a folder (one file per delivery) are stored as batch
+ingest stores them (plans.ingest): each micro-batch is one run, parsed once for
+both the flight table and the quarantine, and committed by the list of its
+archives. A stopped query resumes from its checkpoint; a batch that is replayed
+after its commit is skipped, and one that stopped before is written anew, so no
+line is lost or stored twice.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from punctuality.plans.ingest import ingest_batch
 from punctuality.schema import ARCHIVE_LINE_DDL
-from punctuality.sources import archive
 
 
 def archive_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
@@ -28,33 +26,15 @@ def archive_line_stream(spark: SparkSession, landing: str, files_per_batch: int
     )
 
 
-@dataclass
-class IngestStreams:
-    flights: StreamingQuery
-    rejects: StreamingQuery
-
-    def wait(self) -> None:
-        self.flights.awaitTermination()
-        self.rejects.awaitTermination()
-
-
 def start_archive_ingest(
     lines: DataFrame, out: str, checkpoint: str, available_now: bool = True
-) -> IngestStreams:
-    """Start the two sinks of the ingest over a stream of archive lines.
-
-    With available_now the queries process everything that has landed and
-    stop; otherwise they keep running."""
-    classified = archive.classify_lines(lines)
-
-    def sink(df: DataFrame, name: str, partitions: list[str]):
-        writer = df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
-        if partitions:
-            writer = writer.partitionBy(*partitions)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start(f"{out}/{name}")
-
-    return IngestStreams(
-        sink(archive.accepted_flights(classified), "flights", ["year", "month"]),
-        sink(archive.rejected_lines(classified), "quarantine", []),
+) -> StreamingQuery:
+    """Ingest a stream of archive lines into the folder out, which no other
+    ingest may use; plans.ingest.read_ingest reads it.
+
+    With available_now the query processes everything that has landed and
+    stops; otherwise it keeps running."""
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: ingest_batch(batch, out, batch_id)
     )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

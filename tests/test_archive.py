@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from punctuality import jobs
+from punctuality.plans import ingest
 from punctuality.schema import ARCHIVE_LINE_DDL
 from punctuality.sources import archive
 from punctuality.sources.tables import Tables
@@ -165,11 +166,11 @@ def test_zip_round_trip(spark, sf0001, tmp_path):
 
 
 def test_zip_entries_spread_over_tasks_and_stream_long_entries(spark, tmp_path):
-    # Made-up archive: one long entry (more lines than one Arrow batch),
+    # Made-up archive: one long entry (more than one block),
     # several short ones, a folder entry, an empty entry and CRLF lines.
     folder = tmp_path / "archives"
     folder.mkdir()
-    long_lines = [f"line {i}" for i in range(archive.ZIP_BATCH_LINES + 5)]
+    long_lines = [f"line {i} " + "x" * 100 for i in range(archive.ZIP_BLOCK_BYTES // 100)]
     with zipfile.ZipFile(folder / "big.zip", "w", zipfile.ZIP_DEFLATED) as bundle:
         bundle.writestr("part_0/", "")
         bundle.writestr("part_0/long.csv", "\n".join(long_lines) + "\n")
@@ -237,3 +238,25 @@ def test_entry_listing_does_not_read_file_contents(spark, tmp_path):
     scan = [line for line in plan.splitlines() if "binaryFile" in line or "BinaryFile" in line]
     assert scan, plan
     assert all("content" not in line for line in scan), scan
+
+
+def test_zip_lines_in_blocks_and_invalid_bytes(spark, tmp_path, monkeypatch):
+    # Made-up lines: blocks end within lines, a line is longer than a block,
+    # and one has bytes that are no valid UTF-8.
+    flight = b"2015,1,2,5,C1,12,N12,A,B,,,-3,,,100,90,,,,,,,-4,,0"
+    lines = [flight, b"", flight.replace(b"N12", b"\xff\xfe"), "é,ß".encode(), b"x" * 300, flight + b"\r", b"end"]
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as bundle:
+        bundle.writestr("part.csv", b"\n".join(lines))
+        bundle.writestr("empty.csv", b"")
+    for size in (1, 7, 64, 1 << 20):
+        monkeypatch.setattr(archive, "ZIP_BLOCK_BYTES", size)
+        with zipfile.ZipFile(tmp_path / "a.zip") as bundle:
+            found = list(archive._line_batches(bundle, "part.csv", "a.zip", dt.datetime(2015, 2, 1)))
+        texts = [t for b in found for t in b.column("line").cast("binary").to_pylist()]
+        assert texts == lines
+        assert [n for b in found for n in b.column("line_no").to_pylist()] == list(range(1, 8))
+    stored = ingest.ingest_zip_archives(spark, str(tmp_path), str(tmp_path / "out"))
+    assert stored.flights.count() == 2
+    rejects = {r["line_no"]: (r["reason"], r["line"]) for r in stored.rejects.collect()}
+    assert rejects[3] == ("bad_encoding", flight.decode().replace("N12", "��"))
+    assert {n: reason for n, (reason, _) in rejects.items() if n != 3} == dict.fromkeys((4, 5, 7), "too_few_fields")

@@ -6,8 +6,11 @@ import zipfile
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
 from punctuality.__main__ import main
+from punctuality.plans.export import read_export, read_report
+from punctuality.plans.incremental import HistoryStore
 from punctuality.sources.journal import read_journal
 
 
@@ -71,3 +74,41 @@ def test_export_versions_commit_together(spark, sf0001, tmp_path):
     export_reports(spark, t.flight_records, t.airports, t.airlines, out, n=3)
     assert read_export(spark, out, "top_airports").count() == 3
     assert (Path(out) / "version=1" / "top_airports").exists()
+
+
+def test_run_correct_withdraw_and_export(spark, sf0001, tmp_path):
+    # Made-up flights of two months and made-up dictionaries.
+    inbox, out, store = tmp_path / "inbox", str(tmp_path / "out"), str(tmp_path / "store")
+    inbox.mkdir()
+    line = "2016,{},2,5,Q1,12,N12,Q2,Q3,,,-3,,,100,90,,,,,,,-4,,0\n"
+    (tmp_path / "airports.csv").write_text("IATA_CODE,AIRPORT\nQ2,First\nQ3,Second\n")
+    (tmp_path / "airlines.csv").write_text("IATA_CODE,AIRLINE\nQ1,Made up\n")
+    common = ["--archives", str(inbox), "--out", out, "--store", store]
+    common += [x for n in ("airports", "airlines") for x in (f"--{n}", str(tmp_path / f"{n}.csv"))]
+
+    def deliver(name: str, text: str) -> None:
+        with zipfile.ZipFile(inbox / name, "w") as bundle:
+            bundle.writestr("part.csv", text)
+
+    airports = lambda: {
+        r["airport"]: r["flights"]
+        for r in HistoryStore(spark, store).committed_state()["airport_counts"].collect()
+    }
+    deliver("1.zip", line.format(1) + line.format(2) + "short line\n")
+    assert main(["run", *common, "--lang", "ru", "--set", "top_airports=1:asc"], spark) == 0
+    assert airports() == {"Q2": 2, "Q3": 2}
+    shown = read_report(spark, f"{store}/exports/run_id=1/top_airports").collect()
+    assert [r[1] for r in shown] == ["Q2"]
+    deliver("2.zip", line.format(1))
+    assert main(["run", *common], spark) == 0
+    assert airports() == {"Q2": 2, "Q3": 2}
+    history = ["--store", store, "--flights", f"{out}/flights"]
+    assert main(["correct", *history], spark) == 0
+    assert airports() == {"Q2": 3, "Q3": 3}
+    assert main(["withdraw", *history, "--archive", "1.zip"], spark) == 0
+    assert airports() == {"Q2": 1, "Q3": 1}
+    exported = str(tmp_path / "exported")
+    assert main(["export", "--tables", sf0001, "--out", exported, "--set", "top_airports=3"], spark) == 0
+    assert read_export(spark, exported, "top_airports").count() == 3
+    with pytest.raises(SystemExit):
+        main(["export", "--tables", sf0001, "--out", exported, "--set", "no_report=3"], spark)
