@@ -50,7 +50,9 @@ def _tie_to_smallest(pairs: DataFrame, keep_self: bool = False) -> DataFrame:
     all neighbours (then smaller than a) and a itself."""
     smallest = pairs.groupBy("a").agg(F.min("b").alias("least_b"))
     root = F.least("a", "least_b")
-    joined = pairs.join(smallest, "a")
+    # Rebalanced, so that the join exchanges this side anew: only then does
+    # Spark split a node with very many links over several tasks.
+    joined = pairs.join(smallest.hint("rebalance"), "a")
     if not keep_self:
         return joined.where(F.col("b") > F.col("a")).select(
             F.col("b").alias("a"), root.alias("b")

@@ -71,7 +71,9 @@ def drop_shared_lines(
     dropped = (
         lines.select("id", "k1", "k2", F.explode("lines").alias("line"))
         .select("id", "k1", "k2", "line.h1", "line.h2", "line.at")
-        .join(shared.select("h1", "h2", "keeper"), ["h1", "h2"])
+        # Rebalanced, so that the join exchanges this side anew: only then does
+        # Spark split a hash that very many documents share over several tasks.
+        .join(shared.select("h1", "h2", "keeper").hint("rebalance"), ["h1", "h2"])
         .where(F.col("id").isNull() | (F.col("id") < F.col("keeper")))
         .groupBy("k1", "k2")
         .agg(F.collect_set("at").alias("dropped"))

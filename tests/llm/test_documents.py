@@ -62,6 +62,31 @@ def test_shared_lines_are_dropped_but_once(docs, texts):
     assert {k: r["n_lines"] for k, r in got.items()} == {k: t.count("\n") + 1 for k, t in filled.items()}
 
 
+def test_a_line_that_most_documents_share_is_joined_in_several_tasks(spark):
+    # Made-up documents: a third of all lines are the same one.
+    docs = spark.range(30_000).selectExpr(
+        "id as doc_id", "concat('A line that every document has\\n', sha2(string(id), 256), '\\n', sha2(string(-id), 256)) as text"
+    )
+    low = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in low}
+    for name, value in low.items():
+        spark.conf.set(name, value)
+    try:
+        found = lines.drop_shared_lines(docs.repartition(16))
+        assert sum(r["n_dropped"] for r in found.collect()) == 29_999
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "skew=true" in plan
+
+
 def test_edited_copies_stay_close_and_equal_texts_agree(docs, texts):
     ordered = [t or "" for t in texts.values()]
     got = chunks.edit_fingerprints(docs).orderBy("doc_id").collect()
