@@ -1,10 +1,10 @@
 """License scans by a positional index of rare words.
 
-Every licence notice is indexed by its rarest words, rarity being measured
-over the whole corpus. A document's words are looked up from the rarest on;
-notices whose words occur at matching distances give a place where the
-notice may start, and the notice counts if its key phrase stands there and
-most of its words agree.
+Licence texts, one-line notices and phrases that name a licence are indexed by
+their rarest words, rarity being measured over the whole corpus. Where a
+document's words occur at the distances that a template has them, it may start;
+a place counts if the key phrase stands there and most words agree in order, so
+a few inserted, missing or changed words do no harm.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 from math import log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctuality.llm.license_texts import NOTICES, PHRASES, TEXTS
+
 #: ASCII letters in lower case and digits stay, as do all other alphabets.
 WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -29,61 +32,40 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(WORDS).split()
 
 
-#: Phrases that name a licence wherever they stand, and its label.
-PHRASES = {
-    "gnu general public license": "gpl",
-    "apache license": "apache",
-    "cc by": "cc-by",
-    "mit license": "mit",
-}
-#: Notices: label, key phrase that must be present, text.
-NOTICES = (
-    ("gpl-3.0", "general public license version 3",
-     "licensed under the GNU General Public License, version 3"),
-    ("gpl-3.0", "either version 3 of the license",
-     "under the terms of the GNU General Public License as published by the Free Software "
-     "Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("gpl-2.0", "either version 2 of the license",
-     "under the terms of the GNU General Public License as published by the Free Software "
-     "Foundation; either version 2 of the License, or (at your option) any later version"),
-    ("apache-2.0", "apache license version 2 0",
-     "Licensed under the Apache License, Version 2.0"),
-    ("mit", "mit license", "Released under the MIT License"),
-    ("mit", "permission is hereby granted free of charge",
-     "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-     "software and associated documentation files"),
-    ("bsd", "redistribution and use in source and binary forms",
-     "Redistribution and use in source and binary forms, with or without modification, are "
-     "permitted provided that the following conditions are met"),
-    ("mpl-2.0", "mozilla public license",
-     "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-4.0", "cc by 4 0", "licensed under CC BY 4.0"),
-    ("cc-by-sa-4.0", "cc by sa 4 0", "licensed under CC BY-SA 4.0"),
-    ("cc-by-nc-4.0", "cc by nc 4 0", "licensed under CC BY-NC 4.0"),
-)
-#: Words by which a notice is indexed, and the share that must agree.
+#: Words by which a text is indexed, and the share that must agree.
 RARE_WORDS = 5
 AGREEMENT = 0.8
+#: By how much inserted or missing words may shift the rest of a text: this
+#: share of its words, and a few in short ones.
+DRIFT = 0.05
+LEAST_DRIFT = 2
 
 
 @dataclass(frozen=True)
-class Notice:
+class Template:
+    """What is looked for. A phrase must stand there word for word; a text must
+    have its key phrase and most of its words in their order."""
+
     label: str
     key: tuple[bytes, ...]
     words: tuple[bytes, ...]
+    is_phrase: bool = False
 
+    @property
+    def drift(self) -> int:
+        return 0 if self.is_phrase else max(LEAST_DRIFT, int(DRIFT * len(self.words)))
 
-def notices() -> list[Notice]:
-    return [
-        Notice(label, tuple(split_words(key.encode())), tuple(split_words(text.encode())))
-        for label, key, text in NOTICES
-    ]
+
+def templates() -> list[Template]:
+    cut = lambda text: tuple(split_words(text.encode()))
+    phrases = [Template(label, cut(text), cut(text), True) for text, label in PHRASES.items()]
+    return phrases + [Template(label, cut(key), cut(text)) for label, key, text in (*TEXTS, *NOTICES)]
 
 
 def document_frequencies(docs: DataFrame, text_col: str = "text") -> tuple[dict[bytes, int], int]:
     """In how many rows each word of the notices occurs, and the number of
     rows. The result is as small as the notices' vocabulary."""
-    vocabulary = frozenset(w for n in notices() for w in n.words)
+    vocabulary = frozenset(w for t in templates() for w in t.words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = Counter(), 0
@@ -100,65 +82,75 @@ def document_frequencies(docs: DataFrame, text_col: str = "text") -> tuple[dict[
     return totals, totals.pop(b"", 0)
 
 
-class NoticeIndex:
-    """Postings of each notice's rarest words, and the phrases by their
-    first word."""
+class TemplateIndex:
+    """Postings (template, place) of each template's rarest words."""
 
     def __init__(self, frequencies: dict[bytes, int], rows: int):
-        self.notices = notices()
-        self.rarity = {
-            w: log((rows + 1) / (frequencies.get(w, 0) + 1)) for n in self.notices for w in n.words
-        }
+        self.templates = templates()
+        rarity = lambda w: log((rows + 1) / (frequencies.get(w, 0) + 1))
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.needed = []
-        for k, notice in enumerate(self.notices):
-            rarest = sorted(set(notice.words), key=lambda w: (-self.rarity[w], w))[:RARE_WORDS]
-            places = [(w, at) for at, w in enumerate(notice.words) if w in rarest]
-            for word, at in places:
-                self.postings[word].append((k, at))
-            self.needed.append((len(places) + 1) // 2)
-        self.phrases: dict[bytes, list[tuple[list[bytes], str]]] = defaultdict(list)
-        for phrase, label in PHRASES.items():
-            words = split_words(phrase.encode())
-            self.phrases[words[0]].append((words, label))
-        self.known = self.postings.keys() | self.phrases.keys()
+        for k, template in enumerate(self.templates):
+            rarest = sorted(set(template.words), key=lambda w: (-rarity(w), w))
+            # Wherever a phrase stands, there is its rarest word.
+            rarest = rarest[: 1 if template.is_phrase else RARE_WORDS]
+            places = [at for at, w in enumerate(template.words) if w in rarest]
+            for at in places:
+                self.postings[template.words[at]].append((k, at))
+            self.needed.append(1 if template.is_phrase else (len(places) + 1) // 2)
 
     def scan(self, text: bytes | None) -> dict:
-        """n_words, the places where phrases stand, and the notices found,
+        """n_words, the places where phrases stand, and the licence texts found,
         each with its place, label and share of agreeing words."""
         words = split_words(text or b"")
-        known = self.known
-        hits = [(at, word) for at, word in enumerate(words) if word in known]
-        phrases = [
-            {"start": at, "label": label}
-            for at, word in hits
-            for phrase, label in self.phrases.get(word, ())
-            if words[at : at + len(phrase)] == phrase
-        ]
-        votes: Counter = Counter()
-        for at, word in hits:
-            for k, place in self.postings.get(word, ()):
-                votes[k, at - place] += 1
-        found = []
-        for (k, start), n in votes.items():
-            if start >= 0 and n >= self.needed[k]:
-                share = self._agreement(self.notices[k], words[start : start + len(self.notices[k].words)])
-                if share >= AGREEMENT:
-                    found.append({"start": start, "label": self.notices[k].label, "share": share})
-        return {
-            "n_words": len(words),
-            "phrases": phrases,
-            "notices": sorted(found, key=lambda x: (x["start"], x["label"])),
-        }
+        votes: dict[int, Counter] = defaultdict(Counter)
+        postings = self.postings
+        for at, word in enumerate(words):
+            if word in postings:
+                for k, place in postings[word]:
+                    if at >= place:
+                        votes[k][at - place] += 1
+        phrases, found = [], []
+        for k, starts in votes.items():
+            template = self.templates[k]
+            for start, share in self._matches(template, self.needed[k], starts, words):
+                if template.is_phrase:
+                    phrases.append({"start": start, "label": template.label})
+                else:
+                    found.append({"start": start, "label": template.label, "share": share})
+        order = lambda x: (x["start"], x["label"])
+        return {"n_words": len(words), "phrases": sorted(phrases, key=order), "notices": sorted(found, key=order)}
 
     @staticmethod
-    def _agreement(notice: Notice, words: list[bytes]) -> float:
-        """Share of the notice's words that stand in their place, or 0 if its
-        key phrase is missing."""
-        size = len(notice.key)
-        if not any(tuple(words[i : i + size]) == notice.key for i in range(len(words) - size + 1)):
-            return 0.0
-        return sum(a == b for a, b in zip(notice.words, words)) / len(notice.words)
+    def _matches(template: Template, needed: int, starts: Counter, words: list[bytes]) -> Iterator[tuple[int, float]]:
+        """Verified places of a template, among those that its rare words vote
+        for. Votes for places no further apart than the drift count together, and
+        a text that was found isn't looked for again before half its length."""
+        size, drift, after = len(template.words), template.drift, -1
+        ordered = sorted(starts)
+        last, total = 0, 0
+        for i, start in enumerate(ordered):
+            while last < len(ordered) and ordered[last] <= start + drift:
+                total += starts[ordered[last]]
+                last += 1
+            if total >= needed and start > after:
+                share = _agreement(template, words[start : start + size + drift])
+                if share >= AGREEMENT:
+                    yield start, share
+                    after = start if template.is_phrase else start + size // 2
+            total -= starts[start]
+
+
+def _agreement(template: Template, words: list[bytes]) -> float:
+    """Share of the template's words found in order, or 0 if its key phrase is
+    missing."""
+    key, size = list(template.key), len(template.key)
+    if template.is_phrase:
+        return float(words == key)
+    if not any(words[i] == key[0] and words[i : i + size] == key for i in range(len(words) - size + 1)):
+        return 0.0
+    blocks = SequenceMatcher(None, template.words, words, autojunk=False).get_matching_blocks()
+    return sum(block.size for block in blocks) / len(template.words)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,7 +161,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Null and empty texts have no words. Repeated rows are returned as often
     as they occur; other columns are ignored.
     """
-    index = NoticeIndex(*document_frequencies(docs, text_col))
+    index = TemplateIndex(*document_frequencies(docs, text_col))
     kind = pa.struct(
         {
             "n_words": pa.int64(),

@@ -132,7 +132,9 @@ def _scores(addresses: DataFrame) -> DataFrame:
         )
     )
     trains = F.when(F.col("held_out"), 0).otherwise(1)
-    spread = addresses.select(
+    # Addresses are short, so few partitions hold them; their n-grams need more.
+    parts = int(addresses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = addresses.repartition(parts, "k1").select(
         "k1",
         "k2",
         *((F.col(v) * trains).alias(v) for v in (ALLOW, BLOCK)),
