@@ -579,6 +579,10 @@ def airport_disruptions(spark: SparkSession, folder: str) -> DataFrame:
     return operations.airport_disruptions(_t(spark, folder).flight_records)
 
 
+def airport_network_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.airport_network_importance(_t(spark, folder).flight_records)
+
+
 # ---------------------------------------------------------------- approximate and learned
 
 

@@ -1,5 +1,5 @@
 """Views for planning refreshes and running airports: how complete each month
-is, and when an airport was disrupted."""
+is, when an airport was disrupted, and how much the network depends on it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.predicates import flight_date, flown, period
 from punctuality.schema import CAUSES
+from punctuality.session import shared_folder
 
 
 def month_completeness_forecast(flights: DataFrame) -> DataFrame:
@@ -90,3 +91,48 @@ def airport_disruptions(flights: DataFrame) -> DataFrame:
         "origin", "first_day", "last_day", "days", "planned", "cancelled", "late",
         F.when(top["less"] < 0, top["cause"]).alias("main_cause"),
     )
+
+
+def airport_network_importance(
+    flights: DataFrame, follow: float = 0.85, tolerance: float = 1e-10
+) -> DataFrame:
+    """How much the flown network depends on each airport: (airport,
+    departures, arrivals, importance).
+
+    importance is where a traveller is in the long run who takes any flown
+    departure of the airport with probability follow, and otherwise, or where
+    nothing departs, goes to any airport. It is worked out in rounds over the
+    routes, counted once; each round is checkpointed and the last one changes
+    all shares together by less than tolerance."""
+    shared_folder(flights.sparkSession)  # a local session gets its folder here
+    routes = flights.where(flown()).groupBy("origin", "dest").agg(F.count("*").alias("n")).checkpoint()
+    ends = routes.select(F.col("origin").alias("airport"), F.col("n").alias("departures"), F.lit(0).alias("arrivals"))
+    ends = ends.union(routes.select("dest", F.lit(0), "n"))
+    airports = ends.groupBy("airport").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    airports = airports.checkpoint()
+    size, leaving = airports.agg(F.count("*"), F.count_if(F.col("departures") > 0)).first()
+    if not size:
+        return airports.withColumn("importance", F.lit(0.0))
+    taken = (
+        routes.join(airports, routes["origin"] == airports["airport"])
+        .select("origin", "dest", (F.col("n") / F.col("departures")).alias("odds"))
+        .checkpoint()
+    )
+    ranked, change = airports.withColumn("importance", F.lit(1.0 / size)), 1.0
+    # The share of travellers at airports with departures. All shares add up to
+    # 1, so those whom no flight carries are the rest.
+    carried = leaving / size
+    while change >= tolerance:
+        flown_in = (
+            taken.join(ranked.select(F.col("airport").alias("origin"), "importance"), "origin")
+            .groupBy(F.col("dest").alias("airport"))
+            .agg(F.sum(F.col("odds") * F.col("importance")).alias("flown_in"))
+        )
+        share = F.coalesce("flown_in", F.lit(0.0)) * follow + (1 - follow * carried) / size
+        moved = ranked.join(flown_in, "airport", "left").withColumn("next", share).checkpoint()
+        at_departures = F.sum(F.when(F.col("departures") > 0, F.col("next")).otherwise(0.0))
+        change, carried = moved.agg(
+            F.sum(F.abs(F.col("next") - F.col("importance"))), at_departures
+        ).first()
+        ranked = moved.select("airport", "departures", "arrivals", F.col("next").alias("importance"))
+    return ranked
