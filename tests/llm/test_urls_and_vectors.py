@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from math import log2
+from math import floor, log2
 
 import numpy as np
 import pytest
@@ -72,24 +72,57 @@ def test_gram_bits_blend_shorter_contexts(spark):
         assert bits / urls.UNIT == pytest.approx(log2(likely(gram, 0) / likely(gram, 1)), abs=1e-5)
 
 
+def best_of_all_pairs(rows: list[tuple], k: int) -> set[tuple]:
+    """(query, rank, other, score) for every fiftieth row, in plain integers."""
+    ids = np.array([i for i, _ in rows])
+    whole = np.array([[floor(256 * x) for x in v] for _, v in rows], object)
+    want = set()
+    for q in np.flatnonzero(ids % 50 == 0):
+        scores = np.clip(whole @ whole[q], vectors.LEAST, vectors.MOST).astype(np.int64)
+        best = [j for j in np.lexsort((ids, ~scores)) if j != q][:k]
+        want |= {(int(ids[q]), r, int(ids[j]), int(scores[j])) for r, j in enumerate(best, 1)}
+    return want
+
+
 def test_top_products_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(8, 12))
     rows = [(k, (centres[k % 8] + 0.1 * rng.normal(size=12)).tolist()) for k in range(3000)]
     rows += [(k, rows[0][1]) for k in range(3000, 3300)]  # a common vector
-    odd = [(4000, None), (4001, [None] * 12), (4002, [float("nan")] * 12), (4003, [1e300] * 12), (4050, [])]
+    odd = [(4000, None), (4001, [None] * 12), (4002, [float("nan")] * 12), (4003, [float("inf")] * 12), (4050, [])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    # Columns with names that the search uses itself.
+    table = table.withColumns({c: F.lit(1) for c in ("id", "vector", "dim", "reached", "score", "rank")})
     got = vectors.top_products(table, F.col("vec_id") % 50 == 0, 5).collect()
-    ids = np.array([k for k, _ in rows])
-    whole = np.floor(np.array([v for _, v in rows]) * 256).astype(np.int64)
-    want = set()
-    for q in np.flatnonzero(ids % 50 == 0):
-        scores = whole @ whole[q]
-        best = [j for j in np.lexsort((ids, -scores)) if j != q][:5]
-        want |= {(int(ids[q]), r, int(ids[j]), int(scores[j])) for r, j in enumerate(best, 1)}
+    want = best_of_all_pairs(rows, 5)
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_large_finite_vectors_take_part(spark):
+    """Norms from 1 to far beyond what a long can hold as a product."""
+    rng = np.random.default_rng(8)
+    rows = [(k, (rng.normal(size=4) * 2.0 ** rng.integers(0, 54)).tolist()) for k in range(600)]
+    rows += [(700, [1e12, 0.0, 0.0, 0.0]), (701, [0.0, 1e15, 1.0, 0.0]), (702, [1.0, 0.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vectors.top_products(table, F.col("vec_id") % 50 == 0, 5).collect()
+    assert {tuple(r) for r in got} == best_of_all_pairs(rows, 5)
+    huge = spark.createDataFrame([(0, [1e308, 0.0]), (1, [0.0, 1e308]), (2, [1e308, 0.0])], table.schema)
+    got = vectors.top_products(huge, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 2, vectors.MOST), (0, 2, 1, 0)]
+
+
+def test_trees_of_far_clusters_are_not_joined(spark):
+    rng = np.random.default_rng(6)
+    centres = 900 * rng.normal(size=(20, 16))
+    rows = [(k, [int(x) for x in centres[k % 20] + 9 * rng.normal(size=16)]) for k in range(4000)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    sample = vectors.Sample.draw(table, 100)
+    candidates = vectors.pack_trees(table, sample, 100).cache()
+    queries = vectors.pack_trees(table.where("id % 10 = 0"), sample, 100, 5).cache()
+    joined = vectors.tree_pairs(queries, candidates, 3).count()
+    assert 0 < joined < queries.count() * candidates.count() / 5
+
+
 def test_empty_tables(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert vectors.top_products(table, F.col("vec_id") % 50 == 0, 5).count() == 0
