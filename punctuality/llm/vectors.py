@@ -32,6 +32,8 @@ LEAF_POINTS = 64
 SAMPLE = 2048
 PIVOTS = 256
 SAMPLED_LENGTH = 4096
+#: Candidates that are joined in one task, in bytes.
+PART_BYTES = 1 << 28
 #: Products of norms up to which scores are exact as doubles and as longs.
 EXACT_FLOAT, EXACT_LONG = 2.0**53, 2.0**62
 #: Vectors with larger norms have trees of their own.
@@ -346,12 +348,14 @@ def top_products(
             is_query.alias("is_query"),
         )
     )
-    pivots = min(PIVOTS, 1 + whole.count() // TREE_POINTS)
-    sample = Sample.draw(whole, pivots)
+    count, components = whole.agg(F.count("*"), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    sample = Sample.draw(whole, min(PIVOTS, 1 + count // TREE_POINTS))
     candidates = pack_trees(whole.select("id", "vector"), sample, TREE_POINTS)
     asked = whole.where("is_query").groupBy("id").agg(F.max("vector").alias("vector"))
     queries = pack_trees(asked, sample, QUERY_TREE_POINTS, k)
+    # A join holds the candidates of a part in memory.
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(parts, 8 * components // PART_BYTES + 1)
     pairs = tree_pairs(queries, candidates, parts)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
