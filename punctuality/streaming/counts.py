@@ -3,9 +3,9 @@
 Airport counts and delay-cause totals are Structured Streaming
 aggregations: Spark keeps the running totals in its checkpointed state
 store, so a restarted query continues from the last committed batch. Each
-batch replaces a snapshot table with the complete, current totals (one row
-per airport or five cause rows), which is idempotent when a batch is
-replayed after a failure.
+batch writes the complete, current totals (one row per airport or five cause
+rows) under its batch id, so a replayed batch overwrites its own output, and
+whoever reads earlier totals is not disturbed.
 
 The two lateness audits compare each row with rows that arrived strictly
 before it. Spark's watermark relates event times to the largest event time
@@ -35,14 +35,23 @@ def flight_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -
     )
 
 
-def _snapshot_writer(path: str, shape=None):
+def _totals_writer(out: str, shape=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = shape(batch) if shape else batch
-        out.repartition(1).write.mode("overwrite").parquet(path)
+        totals = shape(batch) if shape else batch
+        # One file, so readers find a batch's totals whole or not at all.
+        totals.repartition(1).write.mode("overwrite").parquet(f"{out}/batches/batch_id={batch_id}")
 
     return write
 
 
+def running_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The totals of the latest batch that start_airport_counts or
+    start_cause_totals has written to out."""
+    batches = spark.read.parquet(f"{out}/batches")
+    latest = batches.agg(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id").eqNullSafe(F.lit(latest))).drop("batch_id")
+
+
 def start_airport_counts(
     flights: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -53,7 +62,7 @@ def start_airport_counts(
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(out))
+        .foreachBatch(_totals_writer(out))
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -70,7 +79,7 @@ def start_cause_totals(
     writer = (
         wide.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(out, shape))
+        .foreachBatch(_totals_writer(out, shape))
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

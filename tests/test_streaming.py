@@ -111,8 +111,23 @@ def test_monthly_counts_with_lateness(spark, tmp_path, files_per_batch):
 
 
 def test_airport_counts_survive_restart(spark, tmp_path):
-    got = _run(spark, tmp_path, 2, counts.start_airport_counts, lambda s, out: s.read.parquet(out))
+    got = _run(spark, tmp_path, 2, counts.start_airport_counts, counts.running_totals)
     f = _all_rows()
     f = f[f.cancelled != 1]
     want = pd.concat([f.origin, f.dest]).value_counts().to_dict()
     assert {r["airport"]: r["flights"] for r in got.collect()} == want
+
+
+def test_totals_stay_readable_while_the_stream_goes_on(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+
+    def run():
+        flights = counts.flight_stream(spark, str(landing))
+        counts.start_cause_totals(flights, out, str(tmp_path / "cp")).awaitTermination()
+        return counts.running_totals(spark, out)
+
+    _land(landing, {"A", "B"})
+    early = run()
+    _land(landing, {"C", "D"})
+    late = run()
+    assert early.count() == late.count() == 5
