@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from punctuality.llm import chunks, components, language, licenses, lines, mixing, simhash
 from tests.llm import reference
@@ -102,6 +103,26 @@ def test_edited_copies_stay_close_and_equal_texts_agree(docs, texts):
     assert got[4]["near_edited"] > 0.6 > got[4]["near_next"]
 
 
+def test_chunks_equal_a_byte_by_byte_walk():
+    """The gear hash doubles and adds a number per byte; its top bits cut."""
+    for text in filter(None, reference.made_up_texts()):
+        want: dict[int, int] = {}
+        value, chunk = 0, b""
+        for byte in text.encode():
+            value = (2 * value + int(chunks.GEAR[byte])) % 2**32
+            chunk += bytes([byte])
+            mask = chunks.STRICT if len(chunk) < chunks.NORMAL_CHUNK else chunks.LOOSE
+            cut = len(chunk) >= chunks.MIN_CHUNK and value & int(mask) == 0
+            if cut or len(chunk) == chunks.MAX_CHUNK:
+                key = xxhash.xxh64_intdigest(chunk)
+                want[key] = want.get(key, 0) + len(chunk)
+                chunk = b""
+        if chunk:
+            key = xxhash.xxh64_intdigest(chunk)
+            want[key] = want.get(key, 0) + len(chunk)
+        assert chunks.chunk_set(text) == want
+
+
 def test_chunks_survive_an_insertion():
     text = reference.made_up_texts()[5]
     assert chunks.containment(chunks.chunk_set(text), chunks.chunk_set("inserted " + text)) > 0.85
