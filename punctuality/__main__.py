@@ -28,7 +28,12 @@ from punctuality import jobs
 from punctuality.plans import corrections, incremental
 from punctuality.plans.archive_run import run_archives
 from punctuality.plans.export import export_reports, presentable, write_report
-from punctuality.plans.ingest import ingest_zip_archives, new_zip_lines, read_ingested_flights
+from punctuality.plans.ingest import (
+    ingest_zip_archives,
+    new_zip_lines,
+    read_ingested_flights,
+    withdraw_ingested,
+)
 from punctuality.plans.reports import REPORT_NAMES, ReportSettings, all_settings
 from punctuality.schema import LEGACY_HISTORY_DDL
 from punctuality.sources.delimited import read_dictionary
@@ -102,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings(export)
 
     late = commands.add_parser("correct", help="add flights that came too late for their month")
-    out = commands.add_parser("withdraw", help="take a delivered archive out of the history")
+    out = commands.add_parser("withdraw", help="take a delivered archive out again")
     for command in (late, out):
         command.add_argument("--store", required=True, help="history store folder")
         command.add_argument("--flights", required=True, help="ingested flight table")
@@ -201,6 +206,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             changed = corrections.withdraw_archive(store, flights, args.archive).where("withdrawn != 0")
         changed.groupBy("measure").count().orderBy("measure").show(truncate=False)
+        if args.command == "withdraw":
+            # Otherwise the next correction would add it again.
+            withdraw_ingested(spark, args.flights, args.archive)
     elif args.command == "import-history":
         tables = Tables(spark, args.tables)
         store = incremental.HistoryStore(spark, args.store)

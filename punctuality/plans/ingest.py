@@ -18,6 +18,7 @@ from punctuality.session import shared_folder
 from punctuality.sources import archive
 from punctuality.sources.tables import read_or_empty
 
+ARCHIVES_DDL = "archive string, run int, loaded_at timestamp"
 QUARANTINE_DDL = "archive string, entry string, line_no bigint, line string, reason string"
 
 
@@ -78,14 +79,19 @@ class StagedIngest:
 def stage_lines(lines: DataFrame, out: str, rows_per_file: int = ROWS_PER_FILE) -> StagedIngest:
     """Classify the lines of archives that <out> does not hold yet and store
     accepted flights in <out>/flights (by run, year and month) and rejected
-    lines in <out>/quarantine. An archive is known by its name.
+    lines in <out>/quarantine. An archive is known by its name; after
+    a withdrawal, a later one of that name is new.
 
     Every run writes folders of its own. Readers never see one that was not
     committed, and the next run replaces it. One ingest at a time may write to a
     folder."""
-    known = ingested_archives(lines.sparkSession, f"{out}/flights")
-    run = (known.agg(F.max("run")).first()[0] or 0) + 1
-    new = lines.join(known.select("archive"), "archive", "left_anti").select(*lines.columns)
+    path = f"{out}/flights"
+    run = (_listed(lines.sparkSession, path).agg(F.max("run")).first()[0] or 0) + 1
+    new = lines.join(
+        seen_archives(lines.sparkSession, path),
+        archive.is_seen(F.col("archive"), F.col("loaded_at")),
+        "left_anti",
+    )
     return _stage(new, out, run, rows_per_file)
 
 
@@ -94,8 +100,7 @@ def ingest_batch(lines: DataFrame, out: str, batch_id: int) -> None:
     may go on in later batches. A batch that is committed already is skipped.
     The stream needs a folder of its own."""
     run = batch_id + 1
-    known = ingested_archives(lines.sparkSession, f"{out}/flights")
-    if known.where(F.col("run") == run).isEmpty():
+    if _listed(lines.sparkSession, f"{out}/flights").where(F.col("run") == run).isEmpty():
         _stage(lines, out, run, ROWS_PER_FILE).commit()
 
 
@@ -110,7 +115,7 @@ def _stage(lines: DataFrame, out: str, run: int, rows_per_file: int) -> StagedIn
         "overwrite"
     ).partitionBy("year", "month").parquet(f"{flights_path}/run={run}")
     archive.rejected_lines(stored).write.mode("overwrite").parquet(f"{quarantine_path}/run={run}")
-    names = stored.select("archive").distinct().withColumn("run", F.lit(run))
+    names = stored.groupBy("archive").agg(F.lit(run).alias("run"), F.max("loaded_at").alias("loaded_at"))
     return StagedIngest(spark, out, run, names)
 
 
@@ -123,9 +128,48 @@ def _archives_path(flights_path: str) -> str:
     return f"{flights_path.rstrip('/')}-archives"
 
 
+def _withdrawn_path(flights_path: str) -> str:
+    return f"{flights_path.rstrip('/')}-withdrawn"
+
+
+def _listed(spark: SparkSession, flights_path: str) -> DataFrame:
+    """(archive, run, loaded_at) for every archive of a committed run, withdrawn
+    or not."""
+    return read_or_empty(spark, _archives_path(flights_path), ARCHIVES_DDL)
+
+
+def _without_withdrawn(spark: SparkSession, flights_path: str, rows: DataFrame) -> DataFrame:
+    """rows, with columns archive and run, but those of withdrawn archives."""
+    withdrawn = read_or_empty(spark, _withdrawn_path(flights_path), "archive string, run int")
+    return rows if withdrawn.isEmpty() else rows.join(withdrawn, ["archive", "run"], "left_anti")
+
+
 def ingested_archives(spark: SparkSession, flights_path: str) -> DataFrame:
-    """(archive, run) for every archive in a flight table stored by ingest."""
-    return read_or_empty(spark, _archives_path(flights_path), "archive string, run int")
+    """(archive, run, loaded_at) for every archive in a flight table stored by
+    ingest."""
+    return _without_withdrawn(spark, flights_path, _listed(spark, flights_path))
+
+
+def seen_archives(spark: SparkSession, flights_path: str) -> DataFrame:
+    """(seen, until) for the archives that an ingest leaves out: those that the
+    table holds, whenever delivered, and withdrawn ones as they were delivered
+    until then."""
+    held = ingested_archives(spark, flights_path).select("archive", F.lit(None).cast("timestamp").alias("until"))
+    withdrawn = read_or_empty(spark, _withdrawn_path(flights_path), ARCHIVES_DDL)
+    return held.union(withdrawn.select("archive", "loaded_at")).withColumnRenamed("archive", "seen")
+
+
+def withdraw_ingested(spark: SparkSession, flights_path: str, archive: str) -> None:
+    """Take an archive out of a flight table stored by ingest, with its rejected
+    lines. Its files stay, but readers leave its rows out. The next ingest reads
+    an archive of that name again if it was delivered later. An archive that the
+    table doesn't hold changes nothing."""
+    held = ingested_archives(spark, flights_path).where(F.col("archive") == archive)
+    # Few rows, read before the table that they depend on is written.
+    rows = [tuple(row) for row in held.select("archive", "run", "loaded_at").collect()]
+    if rows:
+        gone = spark.createDataFrame(rows, ARCHIVES_DDL)
+        gone.repartition(1).write.mode("append").parquet(_withdrawn_path(flights_path))
 
 
 def _runs(spark: SparkSession, path: str, schema: str, runs: list[int]) -> DataFrame:
@@ -141,7 +185,8 @@ def _flights(spark: SparkSession, path: str, *more_runs: int) -> DataFrame:
     columns, with their run last."""
     names = [name for name, _ in INGESTED_FLIGHT_COLUMNS]
     runs = {*_committed(ingested_archives(spark, path)), *more_runs}
-    return _runs(spark, path, ddl(INGESTED_FLIGHT_COLUMNS), list(runs)).select(*names, "run")
+    found = _runs(spark, path, ddl(INGESTED_FLIGHT_COLUMNS), list(runs))
+    return _without_withdrawn(spark, path, found).select(*names, "run")
 
 
 def _committed(archives: DataFrame) -> list[int]:
@@ -157,9 +202,10 @@ def read_ingested_flights(spark: SparkSession, path: str, with_run: bool = False
 
 def read_ingest(spark: SparkSession, out: str) -> IngestResult:
     """Flights and rejected lines of all committed runs."""
-    runs = _committed(ingested_archives(spark, f"{out}/flights"))
-    rejects = _runs(spark, f"{out}/quarantine", QUARANTINE_DDL, runs).drop("run")
-    return IngestResult(read_ingested_flights(spark, f"{out}/flights"), rejects)
+    path = f"{out}/flights"
+    rejects = _runs(spark, f"{out}/quarantine", QUARANTINE_DDL, _committed(ingested_archives(spark, path)))
+    rejects = _without_withdrawn(spark, path, rejects).select("archive", "entry", "line_no", "line", "reason")
+    return IngestResult(read_ingested_flights(spark, path), rejects)
 
 
 def new_zip_lines(
@@ -167,7 +213,7 @@ def new_zip_lines(
 ) -> DataFrame:
     """Lines of the *.zip archives under a folder that <out> does not hold yet:
     entries spread over tasks, or one task per archive with whole_files."""
-    known = ingested_archives(spark, f"{out}/flights")
+    known = seen_archives(spark, f"{out}/flights")
     return archive.read_zip_archives(spark, archives, whole_files, known)
 
 

@@ -279,11 +279,17 @@ def _whole_file_lines(batches: Iterator) -> Iterator:
                         yield from _line_batches(bundle, info.filename, os.path.basename(path), stamp)
 
 
+def is_seen(name: Column, loaded_at: Column) -> Column:
+    """Whether an archive is one of those joined as (seen, until): by its name
+    and, where until is given, delivered until then."""
+    return (name == F.col("seen")) & (F.col("until").isNull() | (loaded_at <= F.col("until")))
+
+
 def _archive_files(
     spark: SparkSession, folder: str, known: DataFrame | None, *columns: str
 ) -> DataFrame:
-    """The *.zip files under folder, at any depth, without those whose names
-    are in known (archive); file contents are read only when the content
+    """The *.zip files under folder, at any depth, without those that
+    known (seen, until) holds; file contents are read only when the content
     column is selected."""
     files = (
         spark.read.format("binaryFile")
@@ -292,9 +298,8 @@ def _archive_files(
         .load(folder)
     )
     if known is not None:
-        names = known.select(F.col("archive").alias("__known"))
         name = F.substring_index("path", "/", -1)
-        files = files.join(names, name == F.col("__known"), "left_anti")
+        files = files.join(known, is_seen(name, F.col("modificationTime")), "left_anti")
     return files.select(*columns)
 
 
@@ -311,7 +316,7 @@ def read_zip_archives(
 ) -> DataFrame:
     """Raw lines of every *.zip archive under folder, whatever the entries
     are called. loaded_at is the archive file's modification time. Archives
-    whose names are in known (archive) are not opened.
+    that known (seen, until) holds are not opened.
 
     Work is spread per entry, not per archive: the entries are listed
     first and range-partitioned so that each task streams its own entries

@@ -52,7 +52,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
             raise
-        return spark.createDataFrame([], schema)
+        # With a limit, Spark knows that it is empty and need not shuffle for it.
+        return spark.createDataFrame([], schema).limit(0)
 
 
 class Tables:

@@ -147,6 +147,38 @@ def test_ingest_adds_new_archives_only(spark, tmp_path):
             assert got == list(range(number + 1))
 
 
+def test_withdrawn_archive_may_be_delivered_again(spark, tmp_path):
+    # Made-up lines: one flight and one broken line in each archive.
+    out = str(tmp_path)
+
+    def deliver(day, **flight_of):
+        stamp = dt.datetime(2015, 2, day)
+        good = "2015,1,2,5,AA,{},N12,AAA,BBB,,,3,,,100,90,,,,,,,4,,0"
+        rows = [
+            (f"{name}.zip", "part.csv", line_no, line, stamp)
+            for name, flight in flight_of.items()
+            for line_no, line in enumerate([good.format(flight), f"broken {flight}"], 1)
+        ]
+        return numbers(ingest.ingest_lines(spark.createDataFrame(rows, ARCHIVE_LINE_DDL), out))
+
+    def numbers(stored):
+        broken = sorted(int(r["line"].split()[1]) for r in stored.rejects.collect())
+        assert sorted(r["flight_number"] for r in stored.flights.collect()) == broken
+        return broken
+
+    assert deliver(1, a=1, b=2) == [1, 2]
+    assert deliver(2, b=3) == [1, 2]
+    for _ in range(2):
+        ingest.withdraw_ingested(spark, f"{out}/flights", "b.zip")
+        assert numbers(ingest.read_ingest(spark, out)) == [1]
+    assert deliver(1, b=2) == [1]
+    assert deliver(2, b=3) == [1, 3]
+    ingest.withdraw_ingested(spark, f"{out}/flights", "b.zip")
+    ingest.withdraw_ingested(spark, f"{out}/flights", "a.zip")
+    assert numbers(ingest.read_ingest(spark, out)) == []
+    assert deliver(3, a=4, b=5) == [4, 5]
+
+
 def test_zip_round_trip(spark, sf0001, tmp_path):
     raw = pd.read_parquet(f"{sf0001}/archive_lines.parquet")
     folder = tmp_path / "archives"

@@ -107,6 +107,9 @@ def test_run_correct_withdraw_and_export(spark, sf0001, tmp_path):
     assert airports() == {"Q2": 3, "Q3": 3}
     assert main(["withdraw", *history, "--archive", "1.zip"], spark) == 0
     assert airports() == {"Q2": 1, "Q3": 1}
+    # The withdrawn archive still lies in the inbox.
+    assert main(["run", *common], spark) == main(["correct", *history], spark) == 0
+    assert airports() == {"Q2": 1, "Q3": 1}
     exported = str(tmp_path / "exported")
     assert main(["export", "--tables", sf0001, "--out", exported, "--set", "top_airports=3"], spark) == 0
     assert read_export(spark, exported, "top_airports").count() == 3
