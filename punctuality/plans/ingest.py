@@ -154,9 +154,11 @@ def seen_archives(spark: SparkSession, flights_path: str) -> DataFrame:
     """(seen, until) for the archives that an ingest leaves out: those that the
     table holds, whenever delivered, and withdrawn ones as they were delivered
     until then."""
-    held = ingested_archives(spark, flights_path).select("archive", F.lit(None).cast("timestamp").alias("until"))
+    held = ingested_archives(spark, flights_path)
+    seen = held.select(F.col("archive").alias("seen"), F.lit(None).cast("timestamp").alias("until"))
     withdrawn = read_or_empty(spark, _withdrawn_path(flights_path), ARCHIVES_DDL)
-    return held.union(withdrawn.select("archive", "loaded_at")).withColumnRenamed("archive", "seen")
+    # Spark takes a table without files for a huge one, so it is left out.
+    return seen if withdrawn.isEmpty() else seen.union(withdrawn.select("archive", "loaded_at"))
 
 
 def withdraw_ingested(spark: SparkSession, flights_path: str, archive: str) -> None:
