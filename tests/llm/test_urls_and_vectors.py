@@ -123,6 +123,17 @@ def test_trees_of_far_clusters_are_not_joined(spark):
     assert 0 < joined < queries.count() * candidates.count() / 5
 
 
+def test_many_trees_take_few_tasks_and_a_small_sample(spark):
+    rows = spark.range(20000).select("id", F.array(F.col("id") % 97, F.col("id") % 89).alias("vector"))
+    sample = vectors.Sample.draw(rows, 10)
+    ordered = rows.orderBy(F.xxhash64("id", "vector")).limit(vectors.SAMPLE).collect()
+    assert sample.by_length[2][0].tolist() == [r["id"] for r in ordered]
+    trees = vectors.pack_trees(rows, sample, 20)
+    cores = spark.sparkContext.defaultParallelism
+    assert trees.rdd.getNumPartitions() <= max(4 * cores, 1000 // vectors.TASK_TREES)
+    assert trees.count() >= 1000
+
+
 def test_empty_tables(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert vectors.top_products(table, F.col("vec_id") % 50 == 0, 5).count() == 0
