@@ -19,6 +19,7 @@ from punctuality.functions.predicates import (
     period,
 )
 from punctuality.operators.dimensions import attach_name, duplicate_codes, one_name_per_code
+from punctuality.operators.spreading import in_bounded_parts
 from punctuality.schema import CAUSES, FLIGHT_COLUMN_NAMES, FLIGHT_FIELD_NAMES
 
 
@@ -148,7 +149,8 @@ def duplicate_flight_rows(flights: DataFrame) -> DataFrame:
     """Rows identical in all columns (NULL equal to NULL) that occur twice
     or more, with their number of copies."""
     return (
-        flights.groupBy(*FLIGHT_COLUMN_NAMES)
+        in_bounded_parts(flights)
+        .groupBy(*FLIGHT_COLUMN_NAMES)
         .agg(F.count("*").cast("bigint").alias("copies"))
         .where(F.col("copies") >= 2)
     )
