@@ -160,7 +160,7 @@ def redelivered_flights(flights: DataFrame) -> DataFrame:
     """Flights equal in every flight field that came in two or more
     archives. Rows are first reduced per (flight, archive), so a flight
     repeated many times inside one archive costs one row downstream."""
-    per_archive = flights.groupBy(*FLIGHT_FIELD_NAMES, "archive").agg(
+    per_archive = in_bounded_parts(flights).groupBy(*FLIGHT_FIELD_NAMES, "archive").agg(
         F.count("*").alias("__rows"),
         F.min("loaded_at").alias("__first"),
         F.max("loaded_at").alias("__last"),

@@ -11,6 +11,7 @@ from punctuality.schema import FLIGHT_COLUMN_NAMES
 
 QUERIES = {
     "duplicate_flight_rows": audits.duplicate_flight_rows,
+    "redelivered_flights": audits.redelivered_flights,
 }
 
 
