@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from punctuality.functions.predicates import flight_date
 from punctuality.operators.dimensions import corrected_code
+from punctuality.operators.spreading import in_bounded_parts
 from punctuality.schema import FLIGHT_FIELD_NAMES
 
 
@@ -19,7 +20,7 @@ def clean_flights(flights: DataFrame, airports: DataFrame, airlines: DataFrame)
     (plans.audits.unknown_codes reports them), and the weekday is that of the
     date, NULL if there is no such date. Tasks merge their own copies before
     rows are exchanged, so a flight delivered very often costs a row a task."""
-    rows = corrected_code(flights, "airline", airlines)
+    rows = corrected_code(in_bounded_parts(flights), "airline", airlines)
     rows = corrected_code(corrected_code(rows, "origin", airports), "dest", airports)
     rows = rows.withColumn("day_of_week", F.weekday(flight_date()) + 1)
     return rows.groupBy(*FLIGHT_FIELD_NAMES).agg(

@@ -6,12 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctuality.operators import spreading
-from punctuality.plans import audits
+from punctuality.plans import audits, cleaning
 from punctuality.schema import FLIGHT_COLUMN_NAMES
 
+
+def _codes(rows, *codes):
+    return rows.sparkSession.createDataFrame([(c, c) for c in codes], "code string, name string")
+
+
 QUERIES = {
     "duplicate_flight_rows": audits.duplicate_flight_rows,
     "redelivered_flights": audits.redelivered_flights,
+    "clean_flights": lambda rows: cleaning.clean_flights(rows, _codes(rows, "LAX", "JFK"), _codes(rows, "AA")),
 }
 
 
