@@ -25,6 +25,7 @@ from punctuality.functions.predicates import (
     on_time_duration,
     period,
 )
+from punctuality.operators.spreading import in_bounded_parts
 from punctuality.plans.incremental import partials_from_summary, reports_from_state
 from punctuality.plans.reports import ReportSettings
 from punctuality.schema import CAUSES
@@ -60,7 +61,8 @@ def punctuality_summary(flights: DataFrame) -> DataFrame:
         *[F.sum(F.coalesce(F.col(c), F.lit(0))) for c in CAUSES],
     ]
     named = [count.cast("bigint").alias(name) for count, name in zip(counts, COUNTS, strict=True)]
-    return flights.where(flown()).groupBy(period().alias("period"), *KEYS[1:]).agg(*named)
+    rows = in_bounded_parts(flights.where(flown()))
+    return rows.groupBy(period().alias("period"), *KEYS[1:]).agg(*named)
 
 
 @dataclass

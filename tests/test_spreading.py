@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctuality.operators import spreading
-from punctuality.plans import audits, cleaning
+from punctuality.plans import audits, cleaning, summary
 from punctuality.schema import FLIGHT_COLUMN_NAMES
 
 
@@ -18,6 +18,7 @@ QUERIES = {
     "duplicate_flight_rows": audits.duplicate_flight_rows,
     "redelivered_flights": audits.redelivered_flights,
     "clean_flights": lambda rows: cleaning.clean_flights(rows, _codes(rows, "LAX", "JFK"), _codes(rows, "AA")),
+    "punctuality_summary": summary.punctuality_summary,
 }
 
 
