@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.functions.predicates import flown, period
+from punctuality.operators.spreading import in_bounded_parts
 
 CATEGORICAL = ["airline", "origin", "dest"]
 CYCLIC = ["month", "day_of_week"]
@@ -63,7 +64,8 @@ def late_arrival_classifier(
     """Train on months up to last_training_period, score months from
     first_test_period; one row with the test size, its late flights and the
     area under the ROC curve (tied scores count half)."""
-    usable = usable_flights(flights)
+    # Training keeps a task's rows in memory and reads them in every iteration.
+    usable = in_bounded_parts(usable_flights(flights))
     train = usable.where(F.col("period") <= last_training_period)
     test = usable.where(F.col("period") >= first_test_period)
     model = late_arrival_pipeline().fit(train)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctuality.operators import spreading
-from punctuality.plans import audits, cleaning, summary
+from punctuality.plans import audits, classifier, cleaning, summary
 from punctuality.schema import FLIGHT_COLUMN_NAMES
 
 
@@ -53,3 +53,11 @@ def test_groupings_split_large_tasks(flights, monkeypatch, name):
     split = QUERIES[name](flights)
     assert "monotonically_increasing_id" in split._jdf.queryExecution().toString()
     assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect())) != []
+
+
+def test_classifier_splits_large_tasks(flights, monkeypatch):
+    split = []
+    deal = spreading.in_bounded_parts
+    monkeypatch.setattr(classifier, "in_bounded_parts", lambda rows: split.append(deal(rows, 100)) or split[-1])
+    found = classifier.late_arrival_classifier(flights).first()
+    assert split[0].rdd.getNumPartitions() > 1 and found["auc"] >= 0.8
