@@ -17,6 +17,9 @@ output instead of adding to it; the final answer sums the batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,6 +55,24 @@ def running_totals(spark: SparkSession, out: str) -> DataFrame:
     return batches.where(F.col("batch_id").eqNullSafe(F.lit(latest))).drop("batch_id")
 
 
+#: Parts of the stored airport totals. Every batch opens each of them, so their
+#: number follows the airports, a few thousand at most, not the flights.
+AIRPORT_PARTS = 8
+
+
+@contextmanager
+def _state_parts(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Streams that start meanwhile keep their state in so many parts at most. A
+    stream takes the session's setting over when it starts and stays with it."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(parts, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def start_airport_counts(
     flights: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -64,7 +85,8 @@ def start_airport_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_totals_writer(out))
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with _state_parts(flights.sparkSession, AIRPORT_PARTS):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_cause_totals(

@@ -118,6 +118,21 @@ def test_airport_counts_survive_restart(spark, tmp_path):
     assert {r["airport"]: r["flights"] for r in got.collect()} == want
 
 
+def test_airport_totals_are_kept_in_few_parts(spark, tmp_path):
+    """Every batch opens all parts, however many the session's shuffles have."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _land(tmp_path / "landing", {"A", "B"})
+        flights = counts.flight_stream(spark, str(tmp_path / "landing"))
+        counts.start_airport_counts(flights, str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "cp" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == counts.AIRPORT_PARTS
+
+
 def test_totals_stay_readable_while_the_stream_goes_on(spark, tmp_path):
     landing, out = tmp_path / "landing", str(tmp_path / "out")
 
